@@ -1,0 +1,20 @@
+"""Silver layer and gold tickets against their reference statements."""
+
+import pytest
+
+from fareflow.plans import gold, reference_sql
+
+from .helpers import assert_same_bag, duck
+
+JOBS = ["silver_offers", "direct_tickets", "one_stop_tickets"]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_reference_statement(spark, small, job):
+    n = assert_same_bag(getattr(gold, job)(spark, small), duck(small), reference_sql(job))
+    assert n > 0
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_reference_statement_on_odd_rows(spark, odd, job):
+    assert_same_bag(getattr(gold, job)(spark, odd), duck(odd), reference_sql(job))
