@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.keys import key_flag
@@ -162,3 +162,18 @@ def stopover_dispatch(
     direct = direct_tickets(silver.where(F.col("escale") == "false"), airports, keys)
     one_stop = one_stop_tickets(silver.where(F.col("escale") == "true"), airports, keys)
     return one_stop.unionByName(direct, allowMissingColumns=True).select(*keys, *ONE_STOP_COLUMNS)
+
+
+def stopover_hub_ranking(one_stop: DataFrame) -> DataFrame:
+    """Stopover airports ranked by one-stop tickets through them (ties by
+    code), with the number of requests."""
+    per_hub = one_stop.groupBy("aeroportEscale").agg(
+        F.first("villeEscale").alias("villeEscale"),
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct("request_key").alias("requests"),
+    )
+    # One row per stopover airport: the ranking window covers that small result.
+    w = Window.orderBy(F.desc("tickets"), "aeroportEscale")
+    return per_hub.select(
+        F.row_number().over(w).cast("int").alias("rank"), "aeroportEscale", "villeEscale", "tickets", "requests"
+    )

@@ -28,7 +28,7 @@ def job_message_intake(spark: SparkSession, folder: str) -> DataFrame:
     return intake.job_message_intake(read_table(spark, folder, "job_messages"))
 
 
-def _normalized(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose body is a JSON object, with their tokens."""
     objects = intake.request_intake(_requests(spark, folder)).where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "malformed_json")
@@ -38,24 +38,24 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_text_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Query and date text of every request as English tokens."""
-    return _normalized(spark, folder).select("request_id", "query_tokens", "date_tokens")
+    return normalized_requests(spark, folder).select("request_id", "query_tokens", "date_tokens")
 
 
 def location_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Token positions where a known city name starts, per request."""
-    return text.location_mentions(_normalized(spark, folder), read_table(spark, folder, "airports"))
+    return text.location_mentions(normalized_requests(spark, folder), read_table(spark, folder, "airports"))
 
 
 def route_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Origin and destination places of every request with a text query."""
-    normalized = _normalized(spark, folder).where(F.col("query").isNotNull())
+    normalized = normalized_requests(spark, folder).where(F.col("query").isNotNull())
     routed = search.routed_requests(normalized, read_table(spark, folder, "airports"))
     return routed.select("request_id", "origin", "destination")
 
 
 def travel_date_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Day, month, year and calendar date of every request with a text date."""
-    normalized = _normalized(spark, folder).where(F.col("date").isNotNull())
+    normalized = normalized_requests(spark, folder).where(F.col("date").isNotNull())
     dated = text.iso_date_assemble(text.date_parts_extract(normalized))
     return dated.select("request_id", "day", "month", "year", "travel_date")
 
