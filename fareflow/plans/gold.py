@@ -33,12 +33,16 @@ def one_stop_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_ops.one_stop_tickets(silver, read_table(spark, folder, "airports"))
 
 
-def landed_tickets(offers: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+def landed_tickets(
+    offers: DataFrame, airlines: DataFrame, airports: DataFrame, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Tickets of landed offer rows, direct or one-stop as the flag in each
-    row's request key says; keys without a flag give none."""
+    row's request key says; keys without a flag give none.  One-stop tickets
+    are deduplicated per request key (and ``extra_keys``)."""
+    keys = ("request_key", "escale", *extra_keys)
     flagged = ticket_ops.with_key_flag(offers)
-    silver = silver_ops.silver_offers(flagged, airlines, keys=("request_key", "escale"))
-    return ticket_ops.stopover_dispatch(silver, airports)
+    silver = silver_ops.silver_offers(flagged, airlines, keys=keys)
+    return ticket_ops.stopover_dispatch(silver, airports, keys=keys)
 
 
 def ticket_files_from_landings(spark: SparkSession, folder: str) -> DataFrame:

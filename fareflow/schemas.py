@@ -29,17 +29,25 @@ TRAVELER_DDL = (
 )
 
 # The offer document as the travel API returns it; every field nullable.
-OFFER_DDL = (
-    "type STRING, id STRING, source STRING, instantTicketingRequired BOOLEAN, "
-    "nonHomogeneous BOOLEAN, oneWay BOOLEAN, lastTicketingDate STRING, "
-    "numberOfBookableSeats BIGINT, "
-    f"itineraries ARRAY<{ITINERARY_DDL}>, "
-    f"price {PRICE_DDL}, "
-    "pricingOptions STRUCT<fareType: ARRAY<STRING>, includedCheckedBagsOnly: BOOLEAN>, "
-    "validatingAirlineCodes ARRAY<STRING>, "
-    f"travelerPricings ARRAY<{TRAVELER_DDL}>"
-)
+OFFER_FIELDS = [
+    ("type", "STRING"),
+    ("id", "STRING"),
+    ("source", "STRING"),
+    ("instantTicketingRequired", "BOOLEAN"),
+    ("nonHomogeneous", "BOOLEAN"),
+    ("oneWay", "BOOLEAN"),
+    ("lastTicketingDate", "STRING"),
+    ("numberOfBookableSeats", "BIGINT"),
+    ("itineraries", f"ARRAY<{ITINERARY_DDL}>"),
+    ("price", PRICE_DDL),
+    ("pricingOptions", "STRUCT<fareType: ARRAY<STRING>, includedCheckedBagsOnly: BOOLEAN>"),
+    ("validatingAirlineCodes", "ARRAY<STRING>"),
+    ("travelerPricings", f"ARRAY<{TRAVELER_DDL}>"),
+]
 
+# The document as table columns, and as one struct value.
+OFFER_DDL = ", ".join(f"{name} {kind}" for name, kind in OFFER_FIELDS)
+OFFER_STRUCT_DDL = "STRUCT<" + ", ".join(f"{name}: {kind}" for name, kind in OFFER_FIELDS) + ">"
 
 # A landed offer row: the document plus the request key and landing time.
 LANDED_OFFER_DDL = "request_key STRING, landed_at TIMESTAMP, " + OFFER_DDL
