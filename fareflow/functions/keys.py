@@ -41,4 +41,5 @@ def key_origin(key) -> Column:
 
 def ns_to_timestamp(ns) -> Column:
     """Epoch nanoseconds to a timestamp, truncated to microseconds."""
-    return F.timestamp_micros(F.floor(_col(ns) / F.lit(1000)).cast("bigint"))
+    exact = _col(ns).cast("decimal(20,0)") / F.lit(1000)
+    return F.timestamp_micros(F.floor(exact).cast("bigint"))
