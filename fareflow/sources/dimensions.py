@@ -25,19 +25,18 @@ _LITERAL_WRITE = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "escape": '"',
-    "quoteAll": True,
     "encoding": "UTF-8",
 }
 
 
-def dimension_csv_sink(df: DataFrame, path: str, keep_null_marker: bool = False) -> None:
-    """Writes a dimension as one comma-separated file with header.  Every value
-    is quoted, so an empty string and a null differ: an empty quoted field
-    reads back as empty text, an unquoted empty field as null."""
+def dimension_csv_sink(df: DataFrame, path: str) -> None:
+    """Writes a dimension as one comma-separated file with header.  A null is
+    an empty field and an empty string a quoted empty field, so the two stay
+    apart when read back; values needing quotes are quoted."""
     writer = df.coalesce(1).write.mode("overwrite")
     for k, v in _LITERAL_WRITE.items():
         writer = writer.option(k, v)
-    writer.option("emptyValue", '""').option("nullValue", "").csv(path)
+    writer.csv(path)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     for k, v in _LITERAL_READ.items():
         reader = reader.option(k, v)
     # Only an unquoted empty field is null; "" stays the empty string.
-    return reader.option("nullValue", None).option("emptyValue", "").csv(path)
+    return reader.csv(path)
 
 
 def airline_csv_scan(spark: SparkSession, path: str) -> DataFrame:
