@@ -88,18 +88,27 @@ def offer_search_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def matched_tickets(spark: SparkSession, folder: str) -> DataFrame:
+def gateway_tickets(raw: DataFrame, lexicon: DataFrame, airports: DataFrame,
+                    offers: DataFrame, airlines: DataFrame) -> DataFrame:
     """Tickets of every (accepted request, matching offer) pair, direct or
-    one-stop as the request asked, keyed by request id.  One-stop tickets are
-    deduplicated per request and landing key."""
+    one-stop as the request asked, keyed by ``request_id``.  One-stop tickets
+    are deduplicated per request and landing key."""
     keys = ("request_id", "offer_request_key", "escale")
+    accepted = search.request_resolve(raw, lexicon, airports).where(F.col("reject_reason").isNull())
     pairs = search.offer_search_join(
-        _accepted(spark, folder).select("request_id", "origin_code", "destination_code", "travel_date",
-                                        "nbPassengers", "escale"),
-        read_table(spark, folder, "offers"),
+        accepted.select("request_id", "origin_code", "destination_code", "travel_date", "nbPassengers", "escale"),
+        offers,
+    )
+    silver = silver_ops.silver_offers(pairs, airlines, keys=keys)
+    return ticket_ops.stopover_dispatch(silver, airports, keys=keys)
+
+
+def matched_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Gateway tickets of every request of ``folder``."""
+    return gateway_tickets(
+        _requests(spark, folder), read_table(spark, folder, "lexicon"), read_table(spark, folder, "airports"),
+        read_table(spark, folder, "offers"), read_table(spark, folder, "airlines"),
     )
-    silver = silver_ops.silver_offers(pairs, read_table(spark, folder, "airlines"), keys=keys)
-    return ticket_ops.stopover_dispatch(silver, read_table(spark, folder, "airports"), keys=keys)
 
 
 def search_request_tickets(spark: SparkSession, folder: str) -> DataFrame:
