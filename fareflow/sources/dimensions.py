@@ -43,8 +43,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read
     for k, v in _LITERAL_READ.items():
         reader = reader.option(k, v)
-    # Only an unquoted empty field is null; "" stays the empty string.
-    return reader.csv(path)
+    # No text stands for null: the null marker is a character that never
+    # occurs, so only an unquoted empty field reads as null and "" stays the
+    # empty string.
+    return reader.option("nullValue", "\u0000").option("emptyValue", "").csv(path)
 
 
 def airline_csv_scan(spark: SparkSession, path: str) -> DataFrame:
