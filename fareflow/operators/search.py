@@ -37,8 +37,7 @@ def normalized_requests(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def routed_requests(normalized: DataFrame, airports: DataFrame) -> DataFrame:
     """Adds ``origin`` and ``destination`` places read from the query tokens."""
-    mentions = text.location_mentions(normalized, airports)
-    return text.route_extract(normalized, mentions)
+    return text.route_extract(normalized, airports)
 
 
 def city_airport_resolve(routed: DataFrame, airports: DataFrame) -> DataFrame:

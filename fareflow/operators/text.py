@@ -39,38 +39,63 @@ def _first(arr: Column) -> Column:
 
 
 # ---------------------------------------------------------------- tokens
+#
+# Both passes below explode one row per token and regroup per request.  The
+# request's other columns travel in a single extra "header" element of the
+# exploded array (null in token elements), so they are neither copied onto
+# every token row nor joined back afterwards: the request rows are read and
+# shuffled once.
+
+
+def _header_type(df: DataFrame, cols: list[str]) -> str:
+    return df.select(F.struct(*cols).alias("h")).schema["h"].dataType.simpleString()
 
 
 def request_text_normalize(
     requests: DataFrame, lexicon: DataFrame, key: str = "request_id"
 ) -> DataFrame:
-    """Adds ``query_tokens`` and ``date_tokens``: the lower-cased letter and
-    digit runs of ``query`` and ``date``, each token equal to a lexicon token
-    replaced by its English value.  Null text gives null, text without tokens
-    gives ``[]``."""
+    """Replaces ``query`` and ``date`` by ``query_tokens`` and ``date_tokens``:
+    the lower-cased letter and digit runs of the text, each token equal to a
+    lexicon token replaced by its English value.  Null text gives null, text
+    without tokens gives ``[]``.  The other columns are kept, plus
+    ``has_query`` and ``has_date``."""
+    carry = [c for c in requests.columns if c not in (key, "query", "date", "body")]
+    header = F.struct(
+        *carry, F.col("query").isNotNull().alias("has_query"), F.col("date").isNotNull().alias("has_date")
+    )
+    htype = requests.select(header.alias("h")).schema["h"].dataType.simpleString()
+
     def entry(field: int):
-        return lambda x, i: F.struct(F.lit(field).alias("f"), i.alias("p"), x.alias("t"))
+        return lambda x, i: F.struct(
+            F.lit(field).alias("f"), i.alias("p"), x.alias("t"), F.lit(None).cast(htype).alias("h")
+        )
 
-    qt, dt = tokens(F.col("query")), tokens(F.col("date"))
     entries = F.concat(
-        F.coalesce(F.transform(qt, entry(0)), F.array()),
-        F.coalesce(F.transform(dt, entry(1)), F.array()),
+        F.array(F.struct(F.lit(-1).alias("f"), F.lit(-1).alias("p"), F.lit(None).cast("string").alias("t"),
+                         header.alias("h"))),
+        F.coalesce(F.transform(tokens(F.col("query")), entry(0)), F.array()),
+        F.coalesce(F.transform(tokens(F.col("date")), entry(1)), F.array()),
     )
     exploded = requests.select(key, F.explode(entries).alias("e"))
     lex = bounded_broadcast(lexicon.select(F.col("token").alias("_tok"), F.col("english").alias("_eng")))
     mapped = exploded.join(lex, F.col("e.t") == F.col("_tok"), "left").select(
-        key, F.struct("e.f", "e.p", F.coalesce("_eng", "e.t").alias("t")).alias("e")
+        key,
+        F.col("e.h").alias("h"),
+        F.when(F.col("e.f") >= 0, F.struct("e.f", "e.p", F.coalesce("_eng", "e.t").alias("t"))).alias("e"),
+    )
+    grouped = mapped.groupBy(key).agg(
+        F.get(F.collect_list("h"), 0).alias("h"), F.array_sort(F.collect_list("e")).alias("_entries")
     )
-    grouped = mapped.groupBy(key).agg(F.array_sort(F.collect_list("e")).alias("_entries"))
 
-    def rebuild(field: int, source: str) -> Column:
-        picked = F.filter(F.coalesce("_entries", F.array()), lambda e: e["f"] == field)
-        return F.when(F.col(source).isNotNull(), F.transform(picked, lambda e: e["t"]))
+    def rebuild(field: int, flag: str) -> Column:
+        picked = F.filter("_entries", lambda e: e["f"] == field)
+        return F.when(F.col(f"h.{flag}"), F.transform(picked, lambda e: e["t"]))
 
-    return requests.join(grouped, key, "left").select(
-        requests["*"],
-        rebuild(0, "query").alias("query_tokens"),
-        rebuild(1, "date").alias("date_tokens"),
+    return grouped.select(
+        key, *[F.col(f"h.{c}").alias(c) for c in carry],
+        rebuild(0, "has_query").alias("query_tokens"),
+        rebuild(1, "has_date").alias("date_tokens"),
+        F.col("h.has_query").alias("has_query"), F.col("h.has_date").alias("has_date"),
     )
 
 
@@ -89,23 +114,29 @@ def place_names(airports: DataFrame) -> DataFrame:
     )
 
 
-def location_mentions(
-    normalized: DataFrame, airports: DataFrame, key: str = "request_id"
-) -> DataFrame:
-    """Every query token position where a known place starts: ``key``,
-    ``position``, ``place`` and ``length``; at each position only the longest
-    place counts."""
+def _mention_rows(normalized: DataFrame, airports: DataFrame, key: str) -> DataFrame:
+    """One row per query token position with the place starting there (or
+    null), plus one header row per request carrying its other columns."""
+    carry = [c for c in normalized.columns if c != key]
+    htype = _header_type(normalized, carry)
     t = F.col("query_tokens")
 
     def grams(x, i):
         nxt, nxt2 = F.get(t, i + 1), F.get(t, i + 2)
         return F.struct(
+            i.alias("position"),
             x.alias("g1"),
             F.when(nxt.isNotNull(), F.concat_ws(" ", x, nxt)).alias("g2"),
             F.when(nxt.isNotNull() & nxt2.isNotNull(), F.concat_ws(" ", x, nxt, nxt2)).alias("g3"),
+            F.lit(None).cast(htype).alias("h"),
         )
 
-    exploded = normalized.select(key, F.posexplode(F.transform(t, grams)).alias("position", "g"))
+    header = F.struct(
+        F.lit(-1).alias("position"), *[F.lit(None).cast("string").alias(g) for g in ("g1", "g2", "g3")],
+        F.struct(*carry).alias("h"),
+    )
+    elements = F.concat(F.array(header), F.coalesce(F.transform(t, grams), F.array()))
+    exploded = normalized.select(key, F.explode(elements).alias("g"))
     places = bounded_broadcast(place_names(airports).select("place"))
     found = exploded
     for n in (3, 2, 1):
@@ -114,31 +145,44 @@ def location_mentions(
         )
     place = F.coalesce("_p3", "_p2", "_p1")
     length = F.when(F.col("_p3").isNotNull(), 3).when(F.col("_p2").isNotNull(), 2).otherwise(1)
-    return found.where(place.isNotNull()).select(
-        key, F.col("position").cast("int").alias("position"), place.alias("place"), length.cast("int").alias("length")
+    return found.select(
+        key,
+        F.col("g.h").alias("h"),
+        F.col("g.position").cast("int").alias("position"),
+        place.alias("place"),
+        F.when(place.isNotNull(), length).cast("int").alias("length"),
     )
 
 
-def mention_lists(mentions: DataFrame, key: str = "request_id") -> DataFrame:
-    """Each request's mentions as one array sorted by position."""
-    return mentions.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("position", "place"))).alias("mentions")
-    )
+def location_mentions(
+    normalized: DataFrame, airports: DataFrame, key: str = "request_id"
+) -> DataFrame:
+    """Every query token position where a known place starts: ``key``,
+    ``position``, ``place`` and ``length``; at each position only the longest
+    place counts."""
+    rows = _mention_rows(normalized, airports, key)
+    return rows.where(F.col("place").isNotNull()).select(key, "position", "place", "length")
 
 
-def route_extract(
-    normalized: DataFrame, mentions: DataFrame, key: str = "request_id"
-) -> DataFrame:
+def route_extract(normalized: DataFrame, airports: DataFrame, key: str = "request_id") -> DataFrame:
     """Adds ``origin`` and ``destination``.  Each ``from``/``to`` marker takes
     the first mention starting after it and before the next marker; markers
     without one are ignored; the last ``from`` and the last ``to`` that took a
     place win."""
-    t = F.col("query_tokens")
+    carry = [c for c in normalized.columns if c != key]
+    rows = _mention_rows(normalized, airports, key)
+    grouped = rows.groupBy(key).agg(
+        F.get(F.collect_list("h"), 0).alias("h"),
+        F.array_sort(F.collect_list(
+            F.when(F.col("place").isNotNull(), F.struct("position", "place"))
+        )).alias("mentions"),
+    )
+    t = F.col("h.query_tokens")
     marks = F.filter(
         F.transform(t, lambda x, i: F.struct(i.alias("i"), x.alias("k"))),
         lambda m: m["k"].isin(*MARKERS),
     )
-    ms = F.coalesce(F.col("mentions"), F.array())
+    ms = F.col("mentions")
 
     def take(m, j):
         nxt = F.coalesce(F.get(marks, j + 1)["i"], F.size(t))
@@ -150,8 +194,9 @@ def route_extract(
     def winner(kind: str) -> Column:
         return _last(F.filter(taken, lambda x: (x["k"] == kind) & x["place"].isNotNull()))["place"]
 
-    return normalized.join(mention_lists(mentions, key), key, "left").select(
-        normalized["*"], winner("from").alias("origin"), winner("to").alias("destination")
+    return grouped.select(
+        key, *[F.col(f"h.{c}").alias(c) for c in carry],
+        winner("from").alias("origin"), winner("to").alias("destination"),
     )
 
 

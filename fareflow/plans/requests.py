@@ -48,14 +48,14 @@ def location_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Origin and destination places of every request with a text query."""
-    normalized = normalized_requests(spark, folder).where(F.col("query").isNotNull())
+    normalized = normalized_requests(spark, folder).where(F.col("has_query"))
     routed = search.routed_requests(normalized, read_table(spark, folder, "airports"))
     return routed.select("request_id", "origin", "destination")
 
 
 def travel_date_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Day, month, year and calendar date of every request with a text date."""
-    normalized = normalized_requests(spark, folder).where(F.col("date").isNotNull())
+    normalized = normalized_requests(spark, folder).where(F.col("has_date"))
     dated = text.iso_date_assemble(text.date_parts_extract(normalized))
     return dated.select("request_id", "day", "month", "year", "travel_date")
 
