@@ -158,10 +158,56 @@ def stopover_dispatch(
     """Rows flagged ``"false"`` become direct tickets and rows flagged
     ``"true"`` one-stop tickets; any other flag gives none.  The result has
     ``keys`` and the 13 one-stop columns, stopover fields null on direct
-    tickets."""
-    direct = direct_tickets(silver.where(F.col("escale") == "false"), airports, keys)
-    one_stop = one_stop_tickets(silver.where(F.col("escale") == "true"), airports, keys)
-    return one_stop.unionByName(direct, allowMissingColumns=True).select(*keys, *ONE_STOP_COLUMNS)
+    tickets.
+
+    Both kinds come out of one pass, so the source is read once: one explode
+    yields a candidate per cabin entry of a direct itinerary and one per
+    one-stop itinerary, and a single aggregation removes one-stop repeats
+    while counting identical direct tickets (combined map-side, so travellers
+    with the same cabin travel as one row).  Direct tickets are expanded back
+    to their count after the city lookups."""
+    size = F.size("departure")
+    is_direct = (F.col("escale") == "false") & (size == 1)
+    is_one_stop = (F.col("escale") == "true") & (size == 2)
+    candidates = F.when(
+        is_direct, F.transform("cabin", lambda c: F.struct(F.lit(False).alias("stop"), c.alias("cabin")))
+    ).when(is_one_stop, F.array(F.struct(F.lit(True).alias("stop"), F.get(F.col("cabin"), 0).alias("cabin"))))
+    legs = silver.where(is_direct | is_one_stop).select(
+        *keys,
+        F.explode(candidates).alias("c"),
+        F.get(F.col("departure"), 0).alias("dep0"),
+        F.get(F.col("arrival"), 0).alias("arr0"),
+        F.get(F.col("departure"), 1).alias("dep1"),
+        F.get(F.col("arrival"), 1).alias("arr1"),
+        "lastTicketingDate", "currency", "grandTotal", "company",
+    )
+    counted = legs.groupBy(*legs.columns).agg(F.count(F.lit(1)).alias("_n"))
+    stop = F.col("c.stop")
+    flat = counted.select(
+        *keys,
+        stop.alias("_stop"),
+        F.when(stop, F.lit(1)).otherwise(F.col("_n")).cast("int").alias("_copies"),
+        F.col("dep0.iataCode").alias("aeroportDepart"),
+        F.col("dep0.at").alias("dateDepart"),
+        F.when(stop, F.col("arr0.iataCode")).alias("aeroportEscale"),
+        F.when(stop, F.col("arr0.at")).alias("dateEscale"),
+        F.when(stop, F.col("arr1.iataCode")).otherwise(F.col("arr0.iataCode")).alias("aeroportArrivee"),
+        F.when(stop, F.col("arr1.at")).otherwise(F.col("arr0.at")).alias("dateArrivee"),
+        F.col("currency").alias("devise"),
+        F.col("grandTotal").alias("prix"),
+        F.col("company").alias("compagnie"),
+        "lastTicketingDate",
+    )
+    named = airport_city_join(flat, airports, [("aeroportDepart", "villeDepart"), ("aeroportArrivee", "villeArrivee")])
+    dim = checked_airports(airports).select(
+        F.col("IATA").alias("aeroportEscale"), F.col("City").alias("villeEscale"), F.lit(True).alias("_known")
+    )
+    # A direct ticket has no stopover to look up; a one-stop ticket whose
+    # stopover airport is unknown is removed, like any unknown code.
+    with_stop = named.join(dim, "aeroportEscale", "left").where(~F.col("_stop") | F.col("_known").isNotNull())
+    return with_stop.select(
+        *keys, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"), *ONE_STOP_COLUMNS
+    ).select(*keys, *ONE_STOP_COLUMNS)
 
 
 def stopover_hub_ranking(one_stop: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from fareflow.operators import fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops
 from fareflow.plans import gold
 from fareflow.plans import requests as request_jobs
-from fareflow.schemas import TICKET_READ_DDL
+from fareflow.schemas import ANALYTICS_READ_DDL, TICKET_READ_DDL
 from fareflow.session import run_folder
 from fareflow.tables import read_table
 
 
 def _offers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "offers")
+    """Offers with only the fields the reports read."""
+    return read_table(spark, folder, "offers", ANALYTICS_READ_DDL)
 
 
 # ------------------------------------------------------------ fares
@@ -154,7 +155,7 @@ def unmatched_codes_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Landings that hold identical offer rows."""
-    return quality.duplicate_landings(_offers(spark, folder))
+    return quality.duplicate_landings(read_table(spark, folder, "offers"))
 
 
 def landing_latency(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from fareflow.operators import intake, search, text
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators.responses import ticket_record
-from fareflow.schemas import RECORD_COLUMNS
+from fareflow.schemas import RECORD_COLUMNS, SEARCH_READ_DDL
 from fareflow.tables import read_table
 
 
@@ -82,7 +82,9 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_search_join(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted requests paired with every landed offer of their search."""
-    pairs = search.offer_search_join(_accepted(spark, folder), read_table(spark, folder, "offers"))
+    pairs = search.offer_search_join(
+        _accepted(spark, folder), read_table(spark, folder, "offers", SEARCH_READ_DDL)
+    )
     return pairs.select(
         "request_id", "request_key", "offer_request_key", "landed_at", F.col("id").alias("offer_id")
     )
@@ -107,7 +109,7 @@ def matched_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Gateway tickets of every request of ``folder``."""
     return gateway_tickets(
         _requests(spark, folder), read_table(spark, folder, "lexicon"), read_table(spark, folder, "airports"),
-        read_table(spark, folder, "offers"), read_table(spark, folder, "airlines"),
+        read_table(spark, folder, "offers", SEARCH_READ_DDL), read_table(spark, folder, "airlines"),
     )
 
 

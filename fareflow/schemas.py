@@ -52,14 +52,71 @@ OFFER_STRUCT_DDL = "STRUCT<" + ", ".join(f"{name}: {kind}" for name, kind in OFF
 # A landed offer row: the document plus the request key and landing time.
 LANDED_OFFER_DDL = "request_key STRING, landed_at TIMESTAMP, " + OFFER_DDL
 
-# The leaves of a landed offer that silver rows and tickets read.  Reading
-# with this schema makes the Parquet scan skip every other nested field.
-TICKET_READ_DDL = (
-    "request_key STRING, landed_at TIMESTAMP, lastTicketingDate STRING, "
-    f"itineraries ARRAY<STRUCT<segments: ARRAY<STRUCT<departure: {ENDPOINT_DDL}, arrival: {ENDPOINT_DDL}>>>>, "
-    "price STRUCT<currency: STRING, grandTotal: STRING>, "
-    "validatingAirlineCodes ARRAY<STRING>, "
-    "travelerPricings ARRAY<STRUCT<fareDetailsBySegment: ARRAY<STRUCT<cabin: STRING>>>>"
+# Field types of the nested parts of the offer document, for narrow reads.
+SEGMENT_TYPES = {
+    "departure": ENDPOINT_DDL, "arrival": ENDPOINT_DDL, "carrierCode": "STRING", "number": "STRING",
+    "aircraft": "STRUCT<code: STRING>", "operating": "STRUCT<carrierCode: STRING>", "duration": "STRING",
+    "id": "STRING", "numberOfStops": "BIGINT", "blacklistedInEU": "BOOLEAN",
+}
+FARE_TYPES = {
+    "segmentId": "STRING", "cabin": "STRING", "fareBasis": "STRING", "brandedFare": "STRING",
+    "class": "STRING", "includedCheckedBags": "STRUCT<quantity: BIGINT>",
+}
+TRAVELER_TYPES = {
+    "travelerId": "STRING", "fareOption": "STRING", "travelerType": "STRING",
+    "price": "STRUCT<currency: STRING, total: STRING, base: STRING>",
+}
+PRICE_TYPES = {"currency": "STRING", "total": "STRING", "base": "STRING", "grandTotal": "STRING"}
+TOP_TYPES = dict(OFFER_FIELDS)
+
+
+def _struct(types: dict[str, str], names) -> str:
+    return "STRUCT<" + ", ".join(f"{n}: {types[n]}" for n in names) + ">"
+
+
+def offer_read_ddl(columns=(), itinerary=(), segment=(), price=(), traveler=(), fare=()) -> str:
+    """A read schema of landed offers holding only the named fields:
+    top-level ``columns``, itinerary fields (``duration``), segment fields,
+    price fields, traveller fields and fare-entry fields.  Reading Parquet
+    with it skips every other nested field."""
+    cols = ["request_key STRING", "landed_at TIMESTAMP"]
+    cols += [f"{c} {TOP_TYPES[c]}" for c in columns]
+    if itinerary or segment:
+        fields = [f"{n}: STRING" for n in itinerary]
+        if segment:
+            fields.append(f"segments: ARRAY<{_struct(SEGMENT_TYPES, segment)}>")
+        cols.append("itineraries ARRAY<STRUCT<" + ", ".join(fields) + ">>")
+    if price:
+        cols.append(f"price {_struct(PRICE_TYPES, price)}")
+    if traveler or fare:
+        fields = [f"{n}: {TRAVELER_TYPES[n]}" for n in traveler]
+        if fare:
+            fields.append(f"fareDetailsBySegment: ARRAY<{_struct(FARE_TYPES, fare)}>")
+        cols.append("travelerPricings ARRAY<STRUCT<" + ", ".join(fields) + ">>")
+    return ", ".join(cols)
+
+
+# The leaves of a landed offer that silver rows and tickets read.
+TICKET_READ_DDL = offer_read_ddl(
+    columns=("lastTicketingDate", "validatingAirlineCodes"),
+    segment=("departure", "arrival"), price=("currency", "grandTotal"), fare=("cabin",),
+)
+
+# Tickets plus what the offer search matches on.
+SEARCH_READ_DDL = offer_read_ddl(
+    columns=("id", "lastTicketingDate", "validatingAirlineCodes"),
+    segment=("departure", "arrival"), price=("currency", "grandTotal"),
+    traveler=("travelerType",), fare=("cabin",),
+)
+
+# What the fare, segment and quality reports read.
+ANALYTICS_READ_DDL = offer_read_ddl(
+    columns=("id", "lastTicketingDate", "numberOfBookableSeats", "validatingAirlineCodes"),
+    itinerary=("duration",),
+    segment=("departure", "arrival", "carrierCode", "id"),
+    price=("currency", "grandTotal"),
+    traveler=("travelerId", "travelerType"),
+    fare=("segmentId", "cabin", "class", "includedCheckedBags"),
 )
 
 # Columns of a direct ticket, in output order.
