@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.session import checkpointed
 from fareflow.sources.landing import TIMESTAMP_FORMAT
 
 TICKET_VALUE_COLUMNS = [
@@ -46,7 +47,7 @@ def merge_latest_landings(spark: SparkSession, landings: DataFrame, tickets: Dat
         ).drop("_stored_at")
     # The stored table is both read (above) and rewritten (below): the winning
     # keys are checkpointed first so the write no longer reads the table.
-    winners = incoming.select("request_key", "landed_at").checkpoint(eager=True)
+    winners = checkpointed(incoming.select("request_key", "landed_at"))
     rows = tickets.join(winners, ["request_key", "landed_at"], "left_semi").select(
         "request_key", "landed_at", F.lit(False).alias("is_header"), *TICKET_VALUE_COLUMNS
     )

@@ -160,25 +160,25 @@ def connection_reachability(offers: DataFrame, max_hops: int = MAX_HOPS) -> Data
     """Pairs of different airports joined by 1 to ``max_hops`` consecutive
     edges, with the fewest edges needed.
 
-    Breadth-first: each round extends the newly reached pairs by one edge and
-    keeps only pairs not reached before.  Every frontier is distinct pairs of
-    airports, so its size is bounded by the number of airport pairs, not by
-    the number of offers."""
+    Breadth-first: each round extends only the pairs first reached in the
+    previous round (a shortest path to a pair at distance k passes through a
+    pair at distance k - 1), and keeps only pairs not reached before.  Every
+    frontier is a set of distinct airport pairs, so its size is bounded by the
+    number of airport pairs, not by the number of offers."""
     edges = network_edges(offers)
     reached = edges.where(F.col("src") != F.col("dst")).select(
         F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("min_segments")
     )
-    frontier = edges.select(F.col("src").alias("source"), F.col("dst").alias("target"))
+    frontier = reached.select("source", "target")
     for hop in range(2, max_hops + 1):
         step = (
             frontier.alias("f")
             .join(edges.alias("e"), F.col("f.target") == F.col("e.src"))
             .select(F.col("f.source").alias("source"), F.col("e.dst").alias("target"))
+            .where(F.col("source") != F.col("target"))
             .distinct()
         )
-        new = step.where(F.col("source") != F.col("target")).join(
-            reached.select("source", "target"), ["source", "target"], "left_anti"
-        )
+        new = step.join(reached.select("source", "target"), ["source", "target"], "left_anti")
         reached = reached.unionByName(new.select("source", "target", F.lit(hop).alias("min_segments")))
-        frontier = step
+        frontier = new
     return reached.select("source", "target", F.col("min_segments").cast("int").alias("min_segments"))

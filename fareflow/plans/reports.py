@@ -9,8 +9,9 @@ from fareflow.operators import fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops
 from fareflow.plans import gold
 from fareflow.plans import requests as request_jobs
-from fareflow.schemas import ANALYTICS_READ_DDL, TICKET_READ_DDL
-from fareflow.session import run_folder
+from fareflow.schemas import ANALYTICS_READ_DDL, SEARCH_READ_DDL, TICKET_READ_DDL
+
+from fareflow.session import checkpointed, run_folder
 from fareflow.tables import read_table
 
 
@@ -196,9 +197,17 @@ def top_routes_by_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Share of accepted requests per origin that got a ticket."""
-    return request_reports.request_conversion(
-        request_jobs.request_resolve(spark, folder), request_jobs.matched_tickets(spark, folder)
+    # Both the denominator and the tickets start from the resolved requests:
+    # they are checkpointed once (small rows, no request bodies) instead of
+    # being read, shuffled and tokenised twice.
+    resolved = checkpointed(request_jobs.request_resolve(spark, folder))
+    tickets = request_jobs.resolved_request_tickets(
+        resolved,
+        read_table(spark, folder, "offers", SEARCH_READ_DDL),
+        read_table(spark, folder, "airlines"),
+        read_table(spark, folder, "airports"),
     )
+    return request_reports.request_conversion(resolved, tickets)
 
 
 def unknown_token_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,8 +95,15 @@ def gateway_tickets(raw: DataFrame, lexicon: DataFrame, airports: DataFrame,
     """Tickets of every (accepted request, matching offer) pair, direct or
     one-stop as the request asked, keyed by ``request_id``.  One-stop tickets
     are deduplicated per request and landing key."""
+    resolved = search.request_resolve(raw, lexicon, airports)
+    return resolved_request_tickets(resolved, offers, airlines, airports)
+
+
+def resolved_request_tickets(resolved: DataFrame, offers: DataFrame, airlines: DataFrame,
+                             airports: DataFrame) -> DataFrame:
+    """Gateway tickets of already resolved requests (rejected ones give none)."""
     keys = ("request_id", "offer_request_key", "escale")
-    accepted = search.request_resolve(raw, lexicon, airports).where(F.col("reject_reason").isNull())
+    accepted = resolved.where(F.col("reject_reason").isNull())
     pairs = search.offer_search_join(
         accepted.select("request_id", "origin_code", "destination_code", "travel_date", "nbPassengers", "escale"),
         offers,

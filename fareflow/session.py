@@ -34,6 +34,20 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Makes ``DataFrame.checkpoint()`` write under the shared work folder when
+    the context has no checkpoint folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting
+    its lineage (reliable, unlike a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
