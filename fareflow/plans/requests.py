@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators import intake, search, text
+from fareflow.operators import entities, intake, search, text
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators.responses import ticket_record
@@ -123,3 +123,14 @@ def matched_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def search_request_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The whole gateway job: raw request bodies to ticket records."""
     return ticket_record(matched_tickets(spark, folder)).select("request_id", *RECORD_COLUMNS)
+
+
+def location_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
+    """Place spans found by a token classifier trained on the requests' own
+    text (labels from the known city names), in every request's query."""
+    intake_rows = intake.request_intake(_requests(spark, folder)).where(F.col("query").isNotNull())
+    return entities.location_entity_recognition(
+        intake_rows.select("request_id", "query", "date"),
+        read_table(spark, folder, "lexicon"),
+        read_table(spark, folder, "airports"),
+    ).select("request_id", "position", "length", "place", "probability")
