@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators import entities, intake, search, text
+from fareflow.operators import dates, entities, intake, search, text
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators.responses import ticket_record
@@ -134,3 +134,12 @@ def location_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "lexicon"),
         read_table(spark, folder, "airports"),
     ).select("request_id", "position", "length", "place", "probability")
+
+
+def date_entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel day, month and year of every request with a text date, relative
+    dates ("tomorrow", "in 3 days") counted from the day it arrived."""
+    normalized = normalized_requests(spark, folder).where(F.col("has_date"))
+    return dates.date_entity_extraction(normalized).select(
+        "request_id", "anchor_date", "relative_days", "day", "month", "year", "travel_date"
+    )
