@@ -1,4 +1,4 @@
-"""Every job by name, and the jobs that have a reference statement."""
+"""Every job by name, and the jobs that have a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def jobs_with_statements() -> list[str]:
-    """Names of the jobs with a ``<job>.sql`` reference statement."""
+    """Names of the jobs with a ``<job>.sql`` DuckDB statement."""
     files = resources.files("fareflow.plans").iterdir()
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql"))

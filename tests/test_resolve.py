@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareflow.plans import reports
 from fareflow.plans import requests as jobs
 
-from . import text_reference as ref
+from . import plain_rules as ref
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])

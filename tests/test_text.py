@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import search, text
 from fareflow.plans import requests as jobs
 
-from . import text_reference as ref
+from . import plain_rules as ref
 
 
 def _inputs(spark, folder):
