@@ -73,12 +73,16 @@ def latest_landing_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every landing into the upserted gold table (newest landing per
     request key wins) and returns the stored tickets."""
     offers = read_table(spark, folder, "offers", TICKET_READ_DDL)
+    # Merging every landing at once, only each key's newest landing can win:
+    # pick it on the narrow offer rows before building any ticket.
+    newest = offers.groupBy("request_key").agg(F.max("landed_at").alias("landed_at"))
+    latest = offers.join(newest, ["request_key", "landed_at"], "left_semi")
     tickets = gold.landed_tickets(
-        offers, read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"),
+        latest, read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"),
         extra_keys=("landed_at",),
     )
     out = run_folder(spark, "latest_landing")
-    merge.merge_latest_landings(spark, offers.select("request_key", "landed_at"), tickets, out, table_exists=False)
+    merge.merge_latest_landings(spark, newest, tickets, out, table_exists=False)
     return merge.latest_tickets(spark, out)
 
 
