@@ -4,7 +4,6 @@ that writes every landed request's tickets."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops

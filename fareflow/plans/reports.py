@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareflow.operators import fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops

@@ -4,7 +4,6 @@ file neither adds nor loses rows."""
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators import merge
