@@ -8,8 +8,7 @@ words, so it generalises to place names the airport dimension does not hold
 Predicted place tokens are grouped into spans of consecutive tokens.
 
 Training and prediction run as distributed Spark jobs (hashed features,
-multinomial naive Bayes learned in one aggregation pass); requests are split into training and
-held-out parts by a hash of their id, so the split is stable across runs.
+multinomial naive Bayes learned in one aggregation pass).
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from fareflow.functions.text import tokens
 from fareflow.operators import text
 
 NUM_FEATURES = 1 << 16
-HELD_OUT_PERCENT = 20
 
 
 def _trigrams(token: Column) -> Column:
@@ -64,11 +62,6 @@ def labelled_tokens(requests: DataFrame, lexicon: DataFrame, airports: DataFrame
     ).drop("label").withColumnRenamed("_label", "label")
 
 
-def is_held_out(key: Column) -> Column:
-    """A stable split of requests: about ``HELD_OUT_PERCENT`` percent are held out."""
-    return F.pmod(F.xxhash64(key), F.lit(100)) < HELD_OUT_PERCENT
-
-
 def train_place_model(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
     """Fits the token classifier on labelled token rows: multinomial naive
     Bayes over hashed feature counts, learned in one aggregation pass."""
@@ -108,8 +101,8 @@ def place_spans(predicted: DataFrame, key: str = "request_id") -> DataFrame:
 
 def location_entity_recognition(requests: DataFrame, lexicon: DataFrame, airports: DataFrame,
                                 key: str = "request_id") -> DataFrame:
-    """Trains on the requests outside the held-out part and returns the place
-    spans predicted in every request's query."""
+    """Trains on every request's labelled tokens and returns the place spans
+    predicted in every request's query."""
     labelled = labelled_tokens(requests, lexicon, airports, key)
-    model = train_place_model(labelled.where(~is_held_out(F.col(key))))
+    model = train_place_model(labelled)
     return place_spans(predict_place_tokens(model, token_rows(requests, key)), key)

@@ -11,7 +11,8 @@ def test_place_tokens_on_held_out_requests(spark, odd):
     labelled = entities.labelled_tokens(
         requests, spark.read.parquet(f"{odd}/lexicon.parquet"), spark.read.parquet(f"{odd}/airports.parquet")
     ).cache()
-    held_out = entities.is_held_out(F.col("request_id"))
+    # About a fifth of the requests, chosen by a hash of their id, are held out.
+    held_out = F.pmod(F.xxhash64("request_id"), F.lit(100)) < 20
     model = entities.train_place_model(labelled.where(~held_out))
     scored = entities.predict_place_tokens(model, labelled.where(held_out))
     counts = {(r.label, r.is_place): r["count"] for r in scored.groupBy("label", "is_place").count().collect()}
