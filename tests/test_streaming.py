@@ -97,3 +97,27 @@ def test_latest_landing_merge_is_order_free_and_idempotent(spark, small, scratch
     assert a == b
     one = merged([landings], f"{scratch_dir}/c")
     assert a == one
+
+
+def test_route_demand_windows_equal_batch_counts(spark, small):
+    """The streamed sliding-window demand equals counting accepted requests
+    directly: each request falls in the four 24-hour windows (six-hour steps)
+    that contain its arrival."""
+    import datetime as dt
+    from collections import Counter
+
+    from fareflow.plans import requests as request_jobs
+    from fareflow.plans import streams
+
+    six_hours = 6 * 3600 * 10**6
+    want = Counter()
+    for r in request_jobs.request_resolve(spark, small).collect():
+        if r.reject_reason is not None:
+            continue
+        micros = r.received_ns // 1000
+        last = micros - micros % six_hours
+        for k in range(4):
+            start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=last - k * six_hours)
+            want[(start, r.origin)] += 1
+    got = {(r.window_start, r.origin): r.requests for r in streams.route_demand_sliding_windows(spark, small).collect()}
+    assert got == dict(want)
