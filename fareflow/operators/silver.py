@@ -23,10 +23,8 @@ SILVER_COLUMNS = [
 
 
 def itinerary_explode(bronze: DataFrame, keys: Sequence[str] = ("request_key",)) -> DataFrame:
-    """One row per itinerary with its segments' ``departure[]`` and
-    ``arrival[]`` in segment order, plus the fields the tickets carry.  A null
-    or empty itinerary list drops the offer; an itinerary without segments
-    keeps null arrays."""
+    """One row per itinerary (as ``itinerary``) with the fields the tickets
+    carry; a null or empty itinerary list drops the offer."""
     return bronze.select(
         *keys,
         F.explode("itineraries").alias("itinerary"),
@@ -35,7 +33,14 @@ def itinerary_explode(bronze: DataFrame, keys: Sequence[str] = ("request_key",))
         "lastTicketingDate",
         F.col("price.currency").alias("currency"),
         F.col("price.grandTotal").alias("grandTotal"),
-    ).select(
+    )
+
+
+def nested_field_project(df: DataFrame) -> DataFrame:
+    """Turns the itinerary's segments into parallel ``departure[]`` and
+    ``arrival[]`` in segment order (null arrays for an itinerary without
+    segments)."""
+    return df.select(
         "*",
         F.col("itinerary.segments.departure").alias("departure"),
         F.col("itinerary.segments.arrival").alias("arrival"),
@@ -77,6 +82,6 @@ def silver_offers(
     Columns are ``keys`` then ``cabin, departure, arrival, lastTicketingDate,
     currency, grandTotal, company``.  Repeated offer rows repeat silver rows.
     """
-    itineraries = itinerary_explode(bronze, keys)
+    itineraries = nested_field_project(itinerary_explode(bronze, keys))
     named = validating_airline_explode(itineraries, airlines)
     return traveler_fare_explode(named).select(*keys, *SILVER_COLUMNS)

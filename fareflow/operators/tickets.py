@@ -77,6 +77,16 @@ def airport_city_join(df: DataFrame, airports: DataFrame, roles: Sequence[tuple[
     return df
 
 
+def direct_output_contract(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` then the 10 direct-ticket columns, in order."""
+    return df.select(*keys, *DIRECT_COLUMNS)
+
+
+def one_stop_output_contract(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` then the 13 one-stop-ticket columns, in order."""
+    return df.select(*keys, *ONE_STOP_COLUMNS)
+
+
 def direct_tickets(
     silver: DataFrame, airports: DataFrame, keys: Sequence[str] = ("request_key",)
 ) -> DataFrame:
@@ -86,7 +96,7 @@ def direct_tickets(
     named = airport_city_join(
         legs, airports, [("aeroportDepart", "villeDepart"), ("aeroportArrivee", "villeArrivee")]
     )
-    return named.select(*keys, *DIRECT_COLUMNS)
+    return direct_output_contract(named, keys)
 
 
 def one_stop_leg_pick(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,7 +154,7 @@ def one_stop_tickets(
             ("aeroportArrivee", "villeArrivee"),
         ],
     )
-    return named.select(*keys, *ONE_STOP_COLUMNS)
+    return one_stop_output_contract(named, keys)
 
 
 def with_key_flag(df: DataFrame, key: str = "request_key") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.jsontext import is_object, object_array_size, parse, string_member
-from fareflow.operators import intake, merge, responses
+from fareflow.operators import intake, merge, responses, retention
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators import silver as silver_ops
 from fareflow.plans import gold
@@ -125,3 +125,14 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit("pending"))
     )
     return joined.select("request_key", status.alias("status"), "messages", "first_sent_at")
+
+
+def retention_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed offer rows still inside the one-day retention, counted back from
+    the latest landing in the table (a single value read first)."""
+    offers = read_table(spark, folder, "offers")
+    as_of = offers.agg(F.max("landed_at")).first()[0]
+    if as_of is None:
+        return offers.select("request_key", "landed_at", F.col("id").alias("offer_id")).limit(0)
+    kept = retention.retention_filter(offers, as_of)
+    return kept.select("request_key", "landed_at", F.col("id").alias("offer_id"))

@@ -115,3 +115,23 @@ def test_csv_dimensions_keep_literal_text(spark, scratch_dir):
     dimensions.dimension_csv_sink(airports.select("Country", "City", "Name", "IATA"), f"{scratch_dir}/airports")
     back = dimensions.airport_csv_scan(spark, f"{scratch_dir}/airports")
     assert sorted(back.collect(), key=repr) == sorted(airports.select("IATA", "City").collect(), key=repr)
+
+
+def test_retention_filter_prunes_by_landing_date(spark, scratch_dir):
+    import datetime as dt
+
+    from fareflow.operators import retention
+
+    # Made-up landings over three days, stored partitioned by landing date;
+    # K5 lands exactly one day before the cut-off and is dropped.
+    rows = [("K1", dt.datetime(2026, 1, 1, 10)), ("K2", dt.datetime(2026, 1, 2, 9, 30)),
+            ("K3", dt.datetime(2026, 1, 3, 8)), ("K4", dt.datetime(2026, 1, 2, 8, 30)),
+            ("K5", dt.datetime(2026, 1, 2, 9))]
+    df = spark.createDataFrame(rows, "request_key STRING, landed_at TIMESTAMP").withColumn(
+        "landed_date", F.to_date("landed_at"))
+    df.write.partitionBy("landed_date").parquet(f"{scratch_dir}/landed")
+    stored = spark.read.parquet(f"{scratch_dir}/landed")
+    kept = retention.retention_filter(stored, dt.datetime(2026, 1, 3, 9))
+    assert sorted(r.request_key for r in kept.collect()) == ["K2", "K3"]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landed_date" in plan
