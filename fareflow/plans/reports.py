@@ -136,7 +136,7 @@ def offer_validation(spark: SparkSession, folder: str) -> DataFrame:
         _offers(spark, folder), read_table(spark, folder, "airlines"), read_table(spark, folder, "airports")
     )
     out = run_folder(spark, "offer_validation")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
+    checked.write.partitionBy("valid").parquet(out)
     written = spark.read.parquet(out)
     return written.select("request_key", "landed_at", "offer_id", "reasons", "valid")
 

@@ -71,12 +71,14 @@ def landed_offer_rows(checked: DataFrame) -> DataFrame:
 def raw_offers_landing(files: DataFrame, path: str, quarantine_path: str) -> None:
     """Lands the latest version of every file: valid files as JSON Lines
     partitioned by ``landed_date`` (null fields kept), one output file per
-    request key; invalid files to the quarantine with their reason."""
+    request key; invalid files to the quarantine with their reason, also by
+    landing date.  A rerun replaces only the landing dates it writes."""
     checked = file_check(latest_file_versions(files)).cache()
     rows = landed_offer_rows(checked)
     (
         rows.repartition("request_key")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .partitionBy("landed_date")
@@ -84,9 +86,11 @@ def raw_offers_landing(files: DataFrame, path: str, quarantine_path: str) -> Non
     )
     (
         checked.where(F.col("invalid_reason").isNotNull())
-        .select("file_name", "landed_at", "invalid_reason")
+        .select("file_name", "landed_at", "invalid_reason", utc_date(F.col("landed_at")).alias("landed_date"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .partitionBy("landed_date")
         .json(quarantine_path)
     )
     checked.unpersist()

@@ -69,8 +69,9 @@ def landing_volume_result(spark: SparkSession, output: str) -> DataFrame:
 def request_reject_windows(requests_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Distinct requests per ten-minute window and intake outcome.  The
     stream keeps every request id seen (a retry however late counts once)
-    and an aggregation state per window; each micro-batch rewrites the full,
-    small result."""
+    and an aggregation state per window; each micro-batch writes the counts
+    it changed under its batch id, and the newest count of each window and
+    outcome is the result."""
     decoded = intake.request_validate(
         intake.request_json_parse(requests_stream.dropDuplicates(["request_id"]))
     )
@@ -80,10 +81,10 @@ def request_reject_windows(requests_stream: DataFrame, output: str, checkpoint:
     ).groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/result")
+        overwrite_batch(batch, f"{output}/updates", batch_id)
 
     return (
-        counted.writeStream.outputMode("complete")
+        counted.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handle)
         .trigger(availableNow=True)
@@ -92,7 +93,12 @@ def request_reject_windows(requests_stream: DataFrame, output: str, checkpoint:
 
 
 def request_reject_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema("window_start TIMESTAMP, outcome STRING, requests BIGINT").parquet(f"{output}/result")
+    updates = spark.read.schema(
+        "window_start TIMESTAMP, outcome STRING, requests BIGINT, batch_id BIGINT"
+    ).parquet(f"{output}/updates")
+    return updates.groupBy("window_start", "outcome").agg(
+        F.max_by("requests", "batch_id").alias("requests")
+    )
 
 
 # ------------------------------------------------------------ dedup
