@@ -15,9 +15,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(text, kind: str) -> Column:
+    """The text read as one JSON value of ``kind``; null when it is anything
+    else, text after the value included.
+
+    Spark's parsers stop after the first value.  Inside an array and inside an
+    object, whatever follows the value breaks at least one of the two.
+    """
+    t = _col(text)
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>")
+    named = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), f"v {kind}")["v"]
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, 0))
+
+
 def parse(text) -> Column:
-    """The text as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """The text as a VARIANT, null when it is not one valid JSON value."""
+    return _whole(text, "variant")
+
+
+def elements(text) -> Column:
+    """The elements of a text that is one JSON array, each a VARIANT of its
+    own, so that only a single element is limited in size; else null."""
+    return _whole(text, "array<variant>")
 
 
 def is_object(v) -> Column:
@@ -55,7 +74,6 @@ def integer_member(v, name: str) -> Column:
 def object_array_size(text) -> Column:
     """Element count when the text is one JSON array whose elements are all
     JSON objects (``[]`` included), else null."""
-    v = parse(text)
-    elements = F.try_variant_get(v, "$", "array<variant>")
-    all_objects = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    return F.when(F.schema_of_variant(v).startswith("ARRAY") & all_objects, F.size(elements))
+    found = elements(text)
+    all_objects = F.forall(found, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    return F.when(all_objects, F.size(found))

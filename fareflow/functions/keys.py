@@ -9,7 +9,7 @@ example ``CDGMAD2026-08-202false1769904811401116767``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAIL = r"(true|false)([0-9]+)$"
+_TAIL = r"(true|false)([0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -30,7 +30,7 @@ def key_received_ns(key) -> Column:
 
 def key_passengers(key) -> Column:
     """Digits between the date (characters 7 to 16) and the flag."""
-    digits = F.regexp_extract(_col(key), r"^.{16}([0-9]+)(true|false)[0-9]+$", 1)
+    digits = F.regexp_extract(_col(key), r"^.{16}([0-9]+)(true|false)[0-9]+\z", 1)
     return F.when(digits != "", digits).try_cast("int")
 
 

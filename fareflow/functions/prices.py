@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: digits, optionally a point and up to two decimals.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]{0,2})?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def _col(c) -> Column:

@@ -135,15 +135,19 @@ def flown_segments(offers: DataFrame, *cols: str) -> DataFrame:
 
 
 def codeshare_share(offers: DataFrame) -> DataFrame:
-    """Per first validating code: flown segments and those flown by another carrier."""
-    coded = offers.select(F.get(F.col("validatingAirlineCodes"), 0).alias("code"), "itineraries")
-    segs = flown_segments(coded.where(F.col("code").isNotNull()), "code")
-    other = F.when(F.col("s.carrierCode").isNull() | (F.col("s.carrierCode") != F.col("code")), 1).otherwise(0)
-    per_code = segs.groupBy("code").agg(F.count(F.lit(1)).alias("segments"), F.sum(other).alias("other_carrier"))
-    return per_code.select(
-        "code", "segments", F.col("other_carrier").cast("bigint").alias("other_carrier"),
-        (F.col("other_carrier") / F.col("segments")).alias("share"),
-    )
+    """Per first validating code: flown segments and those flown by another carrier.
+    A code whose offers have no segments keeps its row, with a null share."""
+    carriers = F.flatten(F.transform("itineraries", lambda i: F.coalesce(i["segments"]["carrierCode"], F.array().cast("array<string>"))))
+    rows = offers.select(
+        F.get(F.col("validatingAirlineCodes"), 0).alias("code"),
+        F.coalesce(carriers, F.array().cast("array<string>")).alias("carriers"),
+    ).where(F.col("code").isNotNull())
+    own = F.size(F.filter("carriers", lambda c: F.coalesce(c == F.col("code"), F.lit(False))))
+    per_code = rows.groupBy("code").agg(
+        F.sum(F.size("carriers")).alias("segments"), F.sum(F.size("carriers") - own).alias("other_carrier")
+    )
+    share = F.when(F.col("segments") > 0, F.col("other_carrier") / F.col("segments"))
+    return per_code.select("code", "segments", "other_carrier", share.alias("share"))
 
 
 def network_edges(offers: DataFrame) -> DataFrame:

@@ -30,11 +30,11 @@ _LITERAL_WRITE = {
 
 
 def dimension_csv_sink(df: DataFrame, path: str) -> None:
-    """Writes a dimension as one comma-separated file with header.  A null is
+    """Writes a dimension as comma-separated text with header.  A null is
     an empty field and an empty string a quoted empty field, so the two stay
     apart when read back; values needing quotes are quoted.  ``path`` must
     not exist yet."""
-    writer = df.coalesce(1).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     for k, v in _LITERAL_WRITE.items():
         writer = writer.option(k, v)
     writer.csv(path)

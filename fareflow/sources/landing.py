@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fareflow.functions import jsontext as J
 from fareflow.functions.keys import key_flag
 from fareflow.functions.timeparts import utc_date
 from fareflow.schemas import OFFER_DDL, OFFER_STRUCT_DDL
+from fareflow.session import checkpointed
 
 # Landing times keep their microseconds in JSON text.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -25,6 +27,7 @@ LANDED_OFFER_JSON_DDL = (
     "request_key STRING, escale STRING, landed_at TIMESTAMP, landed_date DATE, "
     "position INT, offer_json STRING"
 )
+QUARANTINE_DDL = "file_name STRING, landed_at TIMESTAMP, invalid_reason STRING, landed_date DATE"
 
 
 def latest_file_versions(files: DataFrame) -> DataFrame:
@@ -41,7 +44,8 @@ def file_check(files: DataFrame) -> DataFrame:
     kind = F.schema_of_variant(v)
     n = J.object_array_size(F.col("content"))
     reason = (
-        F.when(F.trim(F.col("content")) == "", F.lit("empty_text"))
+        F.when(n.isNotNull(), F.lit(None).cast("string"))
+        .when(F.trim(F.col("content")) == "", F.lit("empty_text"))
         .when(v.isNull(), F.lit("not_json"))
         .when(~kind.startswith("ARRAY"), F.lit("not_an_array"))
         .when(n.isNull(), F.lit("non_object_element"))
@@ -54,7 +58,7 @@ def landed_offer_rows(checked: DataFrame) -> DataFrame:
     landed_at, landed_date, position, offer_json``.  A valid empty array keeps
     one row with null position and offer so its request still shows as
     landed."""
-    elements = F.try_variant_get(J.parse(F.col("content")), "$", "array<variant>")
+    elements = J.elements(F.col("content"))
     return checked.where(F.col("invalid_reason").isNull()).select(
         F.col("file_name").alias("request_key"),
         key_flag(F.col("file_name")).alias("escale"),
@@ -68,13 +72,35 @@ def landed_offer_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier(rows: DataFrame, path: str, ddl: str, key: str, names: DataFrame) -> DataFrame:
+    """``rows`` and those already stored under ``path`` for the same landing
+    dates, without the keys that land now.  The stored ones are checkpointed,
+    because their partitions are about to be replaced."""
+    try:
+        stored = rows.sparkSession.read.schema(ddl).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return rows
+    same_day = stored.join(names.select("landed_date").distinct(), "landed_date", "left_semi")
+    kept = same_day.join(names.select(F.col("file_name").alias(key)), key, "left_anti")
+    return rows.unionByName(checkpointed(kept.select(*rows.columns)))
+
+
 def raw_offers_landing(files: DataFrame, path: str, quarantine_path: str) -> None:
     """Lands the latest version of every file: valid files as JSON Lines
     partitioned by ``landed_date`` (null fields kept), one output file per
     request key; invalid files to the quarantine with their reason, also by
-    landing date.  A rerun replaces only the landing dates it writes."""
+    landing date.  Requests that landed on the same days before stay, unless
+    their key lands again."""
     checked = file_check(latest_file_versions(files)).cache()
     rows = landed_offer_rows(checked)
+    refused = checked.where(F.col("invalid_reason").isNotNull()).select(
+        "file_name", "landed_at", "invalid_reason", utc_date(F.col("landed_at")).alias("landed_date")
+    )
+    names = checked.select("file_name", utc_date(F.col("landed_at")).alias("landed_date"))
+    rows = _with_earlier(rows, path, LANDED_OFFER_JSON_DDL, "request_key", names)
+    refused = _with_earlier(refused, quarantine_path, QUARANTINE_DDL, "file_name", names)
     (
         rows.repartition("request_key")
         .write.mode("overwrite")
@@ -85,9 +111,7 @@ def raw_offers_landing(files: DataFrame, path: str, quarantine_path: str) -> Non
         .json(path)
     )
     (
-        checked.where(F.col("invalid_reason").isNotNull())
-        .select("file_name", "landed_at", "invalid_reason", utc_date(F.col("landed_at")).alias("landed_date"))
-        .write.mode("overwrite")
+        refused.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .partitionBy("landed_date")

@@ -13,11 +13,12 @@ from fareflow.tables import TABLE_DDL
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a file stream with its explicit schema:
-    every ``<name>*.parquet`` file landing in the folder is new input."""
-    reader = spark.readStream.schema(TABLE_DDL[name]).option("pathGlobFilter", f"{name}*.parquet")
+    every ``<name>*.parquet`` in the folder, a file or a folder of part files,
+    is input, and so is whatever lands there later."""
+    reader = spark.readStream.schema(TABLE_DDL[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def batch_sink(
