@@ -121,9 +121,21 @@ def unpack_block(raw: bytes, coder: Coder) -> Iterator[tuple[int | None, np.ndar
         yield None if missing[i] else int(doc_ids[i]), ids[cut[i] - sizes[i] : cut[i]]
 
 
+def halves(ids: bytes) -> bytes:
+    """32-bit ids with all low halves before all high ones, which are mostly
+    zero, so that tables and shuffles of ids compress to half the size."""
+    return np.frombuffer(ids, "<u2").reshape(-1, 2).T.tobytes()
+
+
+def joined(planes) -> np.ndarray:
+    """The ids that ``halves`` took apart."""
+    low, high = np.frombuffer(planes, "<u2").reshape(2, -1)
+    return low | high.astype("<u4") << np.uint32(16)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id bigint, ids binary): ids of each whole text and ``end_id``, as
-    little-endian unsigned 32-bit integers.  Null texts count as empty."""
+    """(doc_id bigint, ids binary): ids of each whole text and ``end_id``, in
+    the form of ``halves``.  Null texts count as empty."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +143,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str = "do
             for i in range(0, len(batch), 1024):
                 part = batch.slice(i, 1024)
                 ids = encoder(tokenizer).encode(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([halves(x + end) for x in ids], pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     return rows.mapInArrow(encode, "doc_id bigint, ids binary")
@@ -143,10 +155,10 @@ def _counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, "i8")
         for batch in batches:
-            for ids in batch.column(0):
-                part = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                total = np.pad(total, (0, max(0, len(part) - len(total))))
-                total[: len(part)] += part
+            ids = [joined(i.as_buffer()) for i in batch.column(0)]
+            part = np.bincount(np.concatenate(ids)) if ids else np.zeros(1, "i8")
+            total = np.pad(total, (0, max(0, len(part) - len(total))))
+            total[: len(part)] += part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
 
@@ -158,7 +170,7 @@ def _counts(tokens: DataFrame) -> np.ndarray:
 
 
 def write_files(tokens: DataFrame, folder: str) -> DataFrame:
-    """Writes ``tokens`` (doc_id, ids) in ascending doc_id order, nulls first,
+    """Writes ``tokens`` (see ``tokenized``) in ascending doc_id order, nulls first,
     under ``folder`` and returns the index of blocks.
 
     A repeated task writes files of its own; the index names only those of
@@ -189,7 +201,7 @@ def write_files(tokens: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 out = out or fs.open_output_stream(path)
-                pending.append((doc, ids.as_buffer().to_pybytes()))
+                pending.append((doc, joined(ids.as_buffer()).tobytes()))
                 size += len(pending[-1][1]) // 4
                 if size >= BLOCK_TOKENS:
                     flush()
@@ -210,7 +222,7 @@ def read_files(index: DataFrame, folder: str) -> DataFrame:
     ``index`` lists, blocks decoded in parallel; start counts the ids of all
     documents before it.  A wrong checksum is an error."""
     spark = index.sparkSession
-    parts = index.groupBy("part").agg(F.sum("tokens").alias("n"), F.count("*").alias("blocks")).orderBy("part").collect()
+    parts = index.groupBy("part").agg(F.sum("tokens").alias("n")).orderBy("part").collect()
     starts = spark.sparkContext.broadcast(dict(zip((p.part for p in parts), accumulate((p.n for p in parts), initial=0), strict=False)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +242,7 @@ def read_files(index: DataFrame, folder: str) -> DataFrame:
                     at += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), pa.array(rows[2], pa.binary())], ["doc_id", "start", "ids"])
 
-    blocks = index.repartition(max(1, sum(p.blocks for p in parts)))
+    blocks = index.repartition(max(1, len(parts)))
     return blocks.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 

@@ -17,10 +17,6 @@ import numpy as np
 #: Words remembered by each worker process (about 100 MB).
 REMEMBERED = 400_000
 BATCH = 256
-#: White space, and invisible characters near it, that libraries class differently.
-RARE_SPACES = "".join(
-    map(chr, (0x0B, 0x0C, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), *range(0x2028, 0x2030), *range(0x205F, 0x2065), 0x3000, 0xFEFF))
-)
 
 
 class WordEncoder:
@@ -38,31 +34,41 @@ class WordEncoder:
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.edge[i] = token.endswith("</w>") if self.marks_ends else token.startswith("Ġ")
-        if self.marks_ends:
-            # Lower-case vocabulary with word ends: letters, single digits, other marks.
-            self.words = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
-            self.unsure = re.compile(r"[^\t\n\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]")
-        else:
-            # Byte-level vocabulary: a word carries the space before it.
-            self.words = re.compile(r" ?[^ \n\t\r]+|[ \n\t\r]+(?![^ \n\t\r])|[ \n\t\r]")
-            self.unsure = re.compile(f"[{RARE_SPACES}]")
+        self.line_break = vocabulary.get("Ċ")
+        # Letters, digits and other marks; in the second vocabulary, a single
+        # digit is a word of its own and white space is dropped.
+        marks = r"'s|'t|'re|'ve|'m|'ll|'d"
+        self.words = re.compile(
+            marks + r"|[^\W\d_]+|\d|(?:[^\s\w]|_)+" if self.marks_ends
+            else marks + r"| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+        )
+        self.unsure = re.compile(r"[^\t\n\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]")
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _bulk(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word, from one call where their edges tell them apart."""
-        plain = words if self.marks_ends else [w for w in words if w[0] == " " and w.strip(" \n\t\r")]
-        out = {w: self._whole(w) for w in set(words).difference(plain)}
-        joined = np.frombuffer(self._whole((" " if self.marks_ends else "").join(plain)), "<u4")
-        edges = np.flatnonzero(self.edge[joined])
-        if len(edges) != len(plain):
-            return out | {w: self._whole(w) for w in plain}
-        cuts = [0, *(edges + 1).tolist()] if self.marks_ends else [*edges.tolist(), len(joined)]
-        raw = joined.tobytes()
-        out.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, cuts, cuts[1:], strict=False))
-        return out
+        """Ids of each word, from few calls where token edges tell words apart."""
+        if self.marks_ends:
+            groups = [(words, " ", None)]
+        else:
+            spaced = [w for w in words if w[0] == " " and not w.isspace()]
+            groups = [(spaced, "", None), ([w for w in words if not w[0].isspace()], "\n", self.line_break)]
+        out: dict[str, bytes] = {}
+        for group, between, separator in groups:
+            ids = np.frombuffer(self._whole(between.join(group)), "<u4")
+            edges = np.flatnonzero(self.edge[ids] if separator is None else ids == separator).tolist()
+            if separator is not None:
+                starts, ends = [0, *(e + 1 for e in edges)], [*edges, len(ids)]
+            elif self.marks_ends:
+                starts, ends = [0, *(e + 1 for e in edges[:-1])], [e + 1 for e in edges]
+            else:
+                starts, ends = edges, [*edges[1:], len(ids)]
+            if len(starts) == len(ends) == len(group):
+                raw = ids.tobytes()
+                out.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(group, starts, ends, strict=True))
+        return out | {w: self._whole(w) for w in words if w not in out}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -72,14 +78,12 @@ class WordEncoder:
                 None if self.unsure.search(t) else self.words.findall(t.lower() if self.marks_ends else t) for t in part
             ]
             new = set().union(*(s for s in split if s)).difference(self.known)
-            ids = self.known
             if new:
-                fresh = self._bulk(list(new))
-                if len(self.known) + len(fresh) <= REMEMBERED:
-                    self.known.update(fresh)
-                else:
-                    ids = {w: self.known.get(w) or fresh[w] for s in split if s for w in s}
-            out += [self._whole(t) if s is None else b"".join(map(ids.__getitem__, s)) for t, s in zip(part, split, strict=True)]
+                self.known.update(self._bulk(list(new)))
+            out += [self._whole(t) if s is None else b"".join(map(self.known.__getitem__, s)) for t, s in zip(part, split, strict=True)]
+            if len(self.known) > REMEMBERED:
+                for word in new:
+                    del self.known[word]
         return out
 
 

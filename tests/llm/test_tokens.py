@@ -1,5 +1,6 @@
 import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -13,10 +14,15 @@ from fareflow.llm.tokenizing import encoder, tokenizer_path
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
-def ids_of(name, text):
+@cache
+def reference(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer
+
+
+def ids_of(name, text):
+    return reference(name).encode(text, add_special_tokens=False).ids
 
 
 PIECES = ["The", "the", " ", "  ", "\n", "\n\n", "\t", "don't", "'s", "!!", "été", "ÉTÉ", "42", "½", " ", "　", "中文字", "é", "_", "<|endoftext|>", "\r\n", "\x1c", "İ", "ß", "ª", "x" * 70]
