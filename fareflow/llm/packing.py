@@ -125,8 +125,8 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, *, capacity: int = CAPA
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         names = [c.split()[0] for c in PIECES.split(", ")]
         for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part, rows = batch.slice(i, 1024), []
+            for i in range(0, len(batch), 256):
+                part, rows = batch.slice(i, 256), []
                 for doc, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(part.column(1).to_pylist()), strict=True):
                     ids += end
                     for k in range(0, len(ids), 4 * capacity):

@@ -140,8 +140,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part = batch.slice(i, 1024)
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
                 ids = encoder(tokenizer).encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([halves(x + end) for x in ids], pa.binary())], ["doc_id", "ids"])
 

@@ -14,9 +14,9 @@ from functools import cache
 
 import numpy as np
 
-#: Words remembered by each worker process (about 100 MB).
-REMEMBERED = 400_000
-BATCH = 256
+#: Words remembered by each worker process (about 40 MB).
+REMEMBERED = 200_000
+BATCH = 64
 
 
 class WordEncoder:

@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 #: Labelled documents of each class that the machine is trained on at most.
 TRAIN_DOCUMENTS = 2500
 #: Distinct words of clean documents that the machine is trained on at most.
-CLEAN_WORDS = 30_000
+CLEAN_WORDS = 20_000
 #: Letters in a word part, and how many parts of toxic documents are considered
 #: as the reason for the label.
 PART = 5
-SUSPECT_PARTS = 5000
+SUSPECT_PARTS = 1500
 #: Distinct insults that the machine is trained on at most.
-TOXIC_WORDS = 3000
+TOXIC_WORDS = 2000
 LANDMARKS = 256
 SPAN = 6
 DECAY = 0.6
@@ -44,7 +44,9 @@ FEATURES = 1 << 20
 #: Longer words are cut into overlapping stretches of this many letters.
 STRETCH = 24
 #: Word scores remembered by each worker process.
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000
+#: Words whose subsequences are held at the same time.
+CHUNK = 1000
 
 GAPS = tuple((a, b, c) for a, b, c in combinations(range(1, SPAN), 3))
 _SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]+[^\W_](?![^\W_])){2,}")
@@ -122,10 +124,12 @@ class Machine:
     shift: float = 0.0
 
     def score_words(self, words: list[str]) -> np.ndarray:
-        parts = [stretches(w) for w in words]
-        row, feature, value = subsequences([s for p in parts for s in p])
-        each = np.bincount(row, self.weights[feature] * value, sum(map(len, parts))) + self.bias
-        return np.maximum.reduceat(each, np.cumsum([0, *map(len, parts[:-1])]))
+        cut = [stretches(w) for w in words]
+        flat, each = [s for c in cut for s in c], []
+        for i in range(0, len(flat), CHUNK):
+            row, feature, value = subsequences(flat[i : i + CHUNK])
+            each.append(np.bincount(row, self.weights[feature] * value, len(flat[i : i + CHUNK])) + self.bias)
+        return np.maximum.reduceat(np.concatenate(each), np.cumsum([0, *map(len, cut[:-1])]))
 
     def signs(self, scores: list[float]) -> tuple[float, float, float]:
         """Highest of a document's word scores, number of toxic words (as a
@@ -197,16 +201,16 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
         machine, known = shared.value, {}
         for batch in batches:
             signs = []
-            texts = batch.column(0).field("text").to_pylist()
-            for i in range(0, len(texts), 64):
-                split = [words_of(t or "") for t in texts[i : i + 64]]
+            texts = batch.column(0).field("text")
+            for i in range(0, len(texts), 16):
+                split = [words_of(t or "") for t in texts.slice(i, 16).to_pylist()]
                 new = set().union(*split).difference(known)
-                if new and len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = set().union(*split)
                 if new:
                     known.update(zip(new, machine.score_words(list(new)).tolist(), strict=True))
                 signs += [machine.signs(list(map(known.__getitem__, words))) for words in split]
+                if len(known) > REMEMBERED:
+                    for word in new:
+                        del known[word]
             values = np.array(signs, "f8").reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signs, pa.list_(pa.float64())), pa.array(machine.probability(values))], ["row", "signs", "score"])
 
