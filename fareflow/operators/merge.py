@@ -1,74 +1,31 @@
 """Upserting tickets into a gold table keyed by request key.
 
-The gold table is JSON Lines partitioned by request key.  Each key's folder
-holds the tickets of its latest landing and one header row naming that
-landing, so a key whose latest landing yields no ticket still records that
-landing.  A merge rewrites only the keys whose incoming landing is newer
-than (or as new as) the stored one, with dynamic partition overwrite; merging
-landings in any order, or one landing twice, gives the same table.
+The gold table is a ticket folder (``sources.tickets``) whose requests carry
+the landing their tickets come from, also when that landing gave none.  A merge
+replaces only the keys whose incoming landing is newer than (or as new as) the
+stored one; merging landings in any order, or one landing twice, gives the same
+table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.session import checkpointed
-from fareflow.sources.landing import TIMESTAMP_FORMAT
+from fareflow.sources import tickets as store
 
-TICKET_VALUE_COLUMNS = [
-    "escale", "aeroportDepart", "villeDepart", "dateDepart", "aeroportEscale", "villeEscale", "dateEscale",
-    "aeroportArrivee", "villeArrivee", "dateArrivee", "devise", "prix", "compagnie", "lastTicketingDate",
-]
-GOLD_DDL = (
-    "landed_at TIMESTAMP, is_header BOOLEAN, "
-    + ", ".join(f"{c} STRING" for c in TICKET_VALUE_COLUMNS)
-    + ", request_key STRING"
-)
 
-
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """The stored gold table, headers included (empty when none is stored)."""
-    return spark.read.schema(GOLD_DDL).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
-
-
-def merge_latest_landings(spark: SparkSession, landings: DataFrame, tickets: DataFrame, path: str,
-                          table_exists: bool) -> None:
+def merge_latest_landings(landings: DataFrame, tickets: DataFrame, path: str) -> None:
     """Merges landings (``request_key, landed_at``) and their tickets
     (``request_key, landed_at`` and ticket columns) into the gold table at
-    ``path``: per key, the latest landing wins."""
+    ``path``, made if absent: per key, the latest landing wins."""
     incoming = landings.groupBy("request_key").agg(F.max("landed_at").alias("landed_at"))
-    if table_exists:
-        stored = read_gold(spark, path).where("is_header").select(
-            "request_key", F.col("landed_at").alias("_stored_at")
-        )
-        incoming = incoming.join(stored, "request_key", "left").where(
+    stored = store.stored_requests(landings.sparkSession, path)
+    if stored is not None:
+        incoming = incoming.join(stored.withColumnRenamed("landed_at", "_stored_at"), "request_key", "left").where(
             F.col("_stored_at").isNull() | (F.col("landed_at") >= F.col("_stored_at"))
         ).drop("_stored_at")
-    # The stored table is both read (above) and rewritten (below): the winning
-    # keys are checkpointed first so the write no longer reads the table.
-    winners = checkpointed(incoming.select("request_key", "landed_at"))
-    rows = tickets.join(winners, ["request_key", "landed_at"], "left_semi").select(
-        "request_key", "landed_at", F.lit(False).alias("is_header"), *TICKET_VALUE_COLUMNS
-    )
-    headers = winners.select(
-        "request_key", "landed_at", F.lit(True).alias("is_header"),
-        *[F.lit(None).cast("string").alias(c) for c in TICKET_VALUE_COLUMNS],
-    )
-    (
-        rows.unionByName(headers)
-        .hint("rebalance", "request_key")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .partitionBy("request_key")
-        .json(path)
-    )
-
-
-def latest_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """The tickets stored in the gold table, without headers."""
-    return read_gold(spark, path).where(~F.col("is_header")).select(
-        "request_key", "landed_at", *TICKET_VALUE_COLUMNS
-    )
+    # The winners are read from the table that is rewritten next.
+    winners = checkpointed(incoming)
+    store.replace_requests(winners, tickets.join(winners, ["request_key", "landed_at"], "left_semi"), path)

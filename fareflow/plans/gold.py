@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
-from fareflow.schemas import ONE_STOP_COLUMNS, TICKET_READ_DDL, TICKET_SCHEMA
+from fareflow.schemas import ONE_STOP_COLUMNS, TICKET_READ_DDL
 from fareflow.session import run_folder
 from fareflow.sources import tickets as ticket_io
 from fareflow.tables import read_table
@@ -44,14 +44,12 @@ def landed_tickets(
     return ticket_ops.stopover_dispatch(silver, airports, keys=keys)
 
 
-def ticket_files_from_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """The transform job over all landings: writes every request's tickets as
-    JSON Lines under its request key and returns them as written."""
-    tickets = landed_tickets(
-        read_table(spark, folder, "offers", TICKET_READ_DDL),
-        read_table(spark, folder, "airlines"),
-        read_table(spark, folder, "airports"),
-    )
-    out = run_folder(spark, "ticket_files")
-    ticket_io.tickets_jsonl_sink(tickets, out)
-    return ticket_io.tickets_jsonl_scan(spark, out, TICKET_SCHEMA).select(*TICKET_FILE_COLUMNS)
+def ticket_files_from_landings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The transform job over all landings: stores every request's tickets in
+    the ticket folder ``output``, in place of its earlier ones, and returns the
+    tickets stored there.  Without ``output`` they go to a new folder."""
+    offers = read_table(spark, folder, "offers", TICKET_READ_DDL)
+    tickets = landed_tickets(offers, read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"))
+    output = output or run_folder(spark, "ticket_files")
+    ticket_io.replace_requests(offers.select("request_key"), tickets, output)
+    return ticket_io.stored_tickets(spark, output).select(*TICKET_FILE_COLUMNS)

@@ -12,7 +12,7 @@ from fareflow.operators import intake, merge, responses, retention
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators import silver as silver_ops
 from fareflow.plans import gold
-from fareflow.schemas import ONE_STOP_COLUMNS, RECORD_COLUMNS, TICKET_READ_DDL, TICKET_SCHEMA
+from fareflow.schemas import RECORD_COLUMNS, TICKET_READ_DDL
 from fareflow.session import run_folder
 from fareflow.sources import dimensions, landing
 from fareflow.sources import tickets as ticket_io
@@ -49,14 +49,7 @@ def raw_offers_landing(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets read back from their JSON Lines files as client records with
     title, subtitle and description."""
-    tickets = gold.landed_tickets(
-        read_table(spark, folder, "offers", TICKET_READ_DDL),
-        read_table(spark, folder, "airlines"),
-        read_table(spark, folder, "airports"),
-    )
-    out = run_folder(spark, "ticket_cards")
-    ticket_io.tickets_jsonl_sink(tickets, out)
-    written = ticket_io.tickets_jsonl_scan(spark, out, TICKET_SCHEMA)
+    written = gold.ticket_files_from_landings(spark, folder)
     cards = responses.ticket_description(responses.ticket_labels(responses.ticket_record(written)))
     return cards.select("request_key", *RECORD_COLUMNS, "title", "subtitle", "description")
 
@@ -69,9 +62,10 @@ def search_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.response_assemble(offers, records)
 
 
-def latest_landing_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges every landing into the upserted gold table (newest landing per
-    request key wins) and returns the stored tickets."""
+def latest_landing_tickets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merges every landing into the gold table ``output`` (newest landing per
+    request key wins) and returns the tickets stored there.  Without ``output``
+    the table is a new one."""
     offers = read_table(spark, folder, "offers", TICKET_READ_DDL)
     # Merging every landing at once, only each key's newest landing can win:
     # pick it on the narrow offer rows before building any ticket.
@@ -81,14 +75,15 @@ def latest_landing_tickets(spark: SparkSession, folder: str) -> DataFrame:
         latest, read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"),
         extra_keys=("landed_at",),
     )
-    out = run_folder(spark, "latest_landing")
-    merge.merge_latest_landings(spark, newest, tickets, out, table_exists=False)
-    return merge.latest_tickets(spark, out)
+    output = output or run_folder(spark, "latest_landing")
+    merge.merge_latest_landings(newest, tickets, output)
+    return ticket_io.stored_tickets(spark, output)
 
 
-def tickets_for_job_messages(spark: SparkSession, folder: str) -> DataFrame:
+def tickets_for_job_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each usable job message triggers its landing's tickets with the flag it
-    carries; each triggered request's output is written once."""
+    carries; each triggered request's output is written once, in place of its
+    earlier one in the ticket folder ``output`` (by default a new folder)."""
     usable = (
         intake.job_message_intake(read_table(spark, folder, "job_messages"))
         .where(F.col("reject_reason").isNull())
@@ -100,9 +95,9 @@ def tickets_for_job_messages(spark: SparkSession, folder: str) -> DataFrame:
     keys = ("request_key", "escale")
     silver = silver_ops.silver_offers(triggered, read_table(spark, folder, "airlines"), keys=keys)
     tickets = ticket_ops.stopover_dispatch(silver, read_table(spark, folder, "airports"), keys=keys)
-    out = run_folder(spark, "job_tickets")
-    ticket_io.tickets_jsonl_sink(tickets, out)
-    return ticket_io.tickets_jsonl_scan(spark, out, TICKET_SCHEMA).select("request_key", "escale", *ONE_STOP_COLUMNS)
+    output = output or run_folder(spark, "job_tickets")
+    ticket_io.replace_requests(usable.select("request_key"), tickets, output)
+    return ticket_io.stored_tickets(spark, output).select(*gold.TICKET_FILE_COLUMNS)
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators import fares, network, quality, request_reports, text
+from fareflow.operators import deals, fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops
 from fareflow.plans import gold
 from fareflow.plans import requests as request_jobs
@@ -32,6 +32,16 @@ def fare_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return fares.fare_calendar(_offers(spark, folder))
 
 
+def expected_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """What each priced offer should cost, learned from other requests' offers."""
+    return deals.expected_fares(_offers(spark, folder))
+
+
+def self_transfer_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest pair of separate direct flights against the cheapest through offer."""
+    return deals.self_transfer_fares(_offers(spark, folder))
+
+
 def offer_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Offers priced above three times their route's lower median."""
     return fares.offer_price_outliers(_offers(spark, folder))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators import dates, entities, intake, search, text
+from fareflow.operators import dates, entities, intake, search, suggestions, text
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators.responses import ticket_record
@@ -53,6 +53,13 @@ def route_extract(spark: SparkSession, folder: str) -> DataFrame:
     return routed.select("request_id", "origin", "destination")
 
 
+def place_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest known city for each place a request names that no city matches."""
+    airports = read_table(spark, folder, "airports")
+    routed = search.routed_requests(normalized_requests(spark, folder), airports)
+    return suggestions.place_suggestions(routed, airports)
+
+
 def travel_date_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Day, month, year and calendar date of every request with a text date."""
     normalized = normalized_requests(spark, folder).where(F.col("has_date"))
@@ -93,8 +100,9 @@ def offer_search_join(spark: SparkSession, folder: str) -> DataFrame:
 def gateway_tickets(raw: DataFrame, lexicon: DataFrame, airports: DataFrame,
                     offers: DataFrame, airlines: DataFrame) -> DataFrame:
     """Tickets of every (accepted request, matching offer) pair, direct or
-    one-stop as the request asked, keyed by ``request_id``.  One-stop tickets
-    are deduplicated per request and landing key."""
+    one-stop as the request asked, keyed by ``request_id``.  All offers that a
+    request matches form one result: its one-stop tickets are deduplicated
+    across them, whichever landing they come from."""
     resolved = search.request_resolve(raw, lexicon, airports)
     return resolved_request_tickets(resolved, offers, airlines, airports)
 
@@ -102,7 +110,7 @@ def gateway_tickets(raw: DataFrame, lexicon: DataFrame, airports: DataFrame,
 def resolved_request_tickets(resolved: DataFrame, offers: DataFrame, airlines: DataFrame,
                              airports: DataFrame) -> DataFrame:
     """Gateway tickets of already resolved requests (rejected ones give none)."""
-    keys = ("request_id", "offer_request_key", "escale")
+    keys = ("request_id", "escale")
     accepted = resolved.where(F.col("reject_reason").isNull())
     pairs = search.offer_search_join(
         accepted.select("request_id", "origin_code", "destination_code", "travel_date", "nbPassengers", "escale"),

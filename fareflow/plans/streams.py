@@ -62,8 +62,8 @@ def message_landing_join_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stalled_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Job messages with no landing within an hour."""
     out, ckpt = _folders(spark, "stalled")
-    landings = read_table(spark, folder, "offers").select("request_key", "landed_at").unionByName(
-        read_table(spark, folder, "offer_files").selectExpr("file_name AS request_key", "landed_at")
+    landings = stream_table(spark, folder, "offers").select("request_key", "landed_at").unionByName(
+        stream_table(spark, folder, "offer_files").selectExpr("file_name AS request_key", "landed_at")
     )
     run_to_end(monitors.stalled_requests_stream(stream_table(spark, folder, "job_messages"), landings, out, ckpt))
     return monitors.stalled_result(spark, out)

@@ -1,7 +1,5 @@
 """Schemas of the flight-offer document, requests, dimensions and tickets."""
 
-from pyspark.sql import types as T
-
 # One endpoint of a flown segment: airport code, terminal, airport-local time.
 ENDPOINT_DDL = "STRUCT<iataCode: STRING, terminal: STRING, at: STRING>"
 
@@ -141,12 +139,6 @@ RECORD_COLUMNS = [
     "villeEscale", "dateEscale", "aeroportEscale", "lastTicketingDate",
 ]
 
-# Every ticket column is text.
-TICKET_SCHEMA: T.StructType = T.StructType(
-    [T.StructField("request_key", T.StringType()), T.StructField("escale", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in ONE_STOP_COLUMNS]
-)
-
 AIRLINES_DDL = "Airline_name STRING, IATA STRING"
 AIRPORTS_DDL = "IATA STRING, City STRING, Name STRING, Country STRING"
 LEXICON_DDL = "token STRING, english STRING"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -170,33 +172,45 @@ def message_landing_result(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stalled_requests_stream(messages_stream: DataFrame, landings: DataFrame,
+def stalled_requests_stream(messages_stream: DataFrame, landings_stream: DataFrame,
                             output: str, checkpoint: str) -> StreamingQuery:
-    """Job messages with no landing of their file within an hour of sending.
-    ``landings`` (``request_key, landed_at``) is a table; each message is
-    checked against it with a stream-static anti-join."""
-    msgs = decoded_messages(messages_stream).dropDuplicates(["message_id"])
-    land = landings.select(F.col("request_key").alias("_k"), F.col("landed_at").alias("_at"))
-    stalled = msgs.join(
-        land,
-        (F.col("filename") == F.col("_k"))
-        & (F.col("_at") >= F.col("sent_at") - F.expr("INTERVAL 1 HOUR"))
-        & (F.col("_at") <= F.col("sent_at") + F.expr("INTERVAL 1 HOUR")),
-        "left_anti",
-    ).select("message_id", F.col("filename").alias("request_key"), "sent_at")
-    return (
-        stalled.writeStream.format("parquet")
-        .option("path", f"{output}/stalled")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    """Records job messages and landings (``request_key, landed_at``) as they
+    arrive, each micro-batch under its batch id.  :func:`stalled_result` tells
+    which messages are stalled, so a landing that comes in a later batch still
+    answers its message."""
+    messages = decoded_messages(messages_stream).select(
+        "message_id", F.col("filename").alias("request_key"), "sent_at", F.lit(None).cast("timestamp").alias("landed_at")
+    )
+    landings = landings_stream.select(
+        F.lit(None).cast("bigint").alias("message_id"), "request_key", F.lit(None).cast("timestamp").alias("sent_at"), "landed_at"
+    )
+    return batch_sink(
+        messages.unionByName(landings), checkpoint, lambda b, i: overwrite_batch(b.distinct(), f"{output}/events", i)
     )
 
 
-def stalled_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema("message_id BIGINT, request_key STRING, sent_at TIMESTAMP").parquet(
-        f"{output}/stalled"
-    )
+def stalled_result(spark: SparkSession, output: str, as_of: datetime | None = None) -> DataFrame:
+    """Messages with no landing of their file within an hour before or after
+    they were sent.  With ``as_of``, only messages whose hour was over by then;
+    without, the streams are taken as ended."""
+    events = spark.read.schema(
+        "message_id BIGINT, request_key STRING, sent_at TIMESTAMP, landed_at TIMESTAMP, batch_id BIGINT"
+    ).parquet(f"{output}/events")
+    messages = events.where("message_id IS NOT NULL").dropDuplicates(["message_id"])
+    if as_of is not None:
+        messages = messages.where(F.col("sent_at") + F.expr("INTERVAL 1 HOUR") < F.lit(as_of))
+    # Matched by hour as well, so a key landed all day meets only near landings.
+    hour = F.floor(F.unix_micros("landed_at") / HOUR_MICROS)
+    landings = events.where("message_id IS NULL").select(
+        F.col("request_key").alias("_key"), F.col("landed_at").alias("_at"), F.explode(F.array(hour - 1, hour, hour + 1)).alias("_hour")
+    ).distinct()
+    return messages.join(
+        landings,
+        (F.col("request_key") == F.col("_key"))
+        & (F.floor(F.unix_micros("sent_at") / HOUR_MICROS) == F.col("_hour"))
+        & F.abs(F.unix_micros("_at") - F.unix_micros("sent_at")).between(0, HOUR_MICROS),
+        "left_anti",
+    ).select("message_id", "request_key", "sent_at")
 
 
 # ------------------------------------------------------------ demand

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import merge
 from fareflow.plans import gold
 from fareflow.sources import landing
+from fareflow.sources.tickets import stored_tickets
 from fareflow.streaming import incremental, monitors
 from fareflow.streaming.common import run_to_end, stream_table
 
@@ -87,10 +88,9 @@ def test_latest_landing_merge_is_order_free_and_idempotent(spark, small, scratch
     late, early = landings.where(F.col("landed_at") >= median), landings.where(F.col("landed_at") < median)
 
     def merged(order, path):
-        for i, part in enumerate(order):
-            merge.merge_latest_landings(spark, part, tickets.join(part, ["request_key", "landed_at"], "left_semi"),
-                                        path, table_exists=i > 0)
-        return sorted(merge.latest_tickets(spark, path).collect())
+        for part in order:
+            merge.merge_latest_landings(part, tickets.join(part, ["request_key", "landed_at"], "left_semi"), path)
+        return sorted(stored_tickets(spark, path).collect(), key=repr)
 
     a = merged([early, late], f"{scratch_dir}/a")
     b = merged([late, early, late], f"{scratch_dir}/b")
