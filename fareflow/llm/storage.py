@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -19,3 +22,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` and the path inside it, for code in tasks."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).replace("file:/", "/", 1).replace("///", "/", 1))
+
+
+def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task`` (for mapInArrow) that gives memory it no longer needs back to
+    the system after each batch.  Workers live on from stage to stage, so what
+    one stage held would otherwise add to the needs of the next."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in task(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
+    return run
