@@ -116,7 +116,9 @@ def scan(versions: DataFrame, ledger: str, *, content: str = "text", rules: tupl
 def redacted(docs: DataFrame, ledger: str | None = None, *, text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``<redacted>``; rows,
     other columns and texts without secrets stay as they are."""
-    found = scan(docs, ledger or run_folder(docs.sparkSession, "secret-ledger"), content=text)
+    # The rows travel whole, so a column named like the scan's own stays.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = scan(rows, ledger or run_folder(docs.sparkSession, "secret-ledger"))
 
     @F.udf("string")
     def redact(value, findings):
@@ -130,5 +132,5 @@ def redacted(docs: DataFrame, ledger: str | None = None, *, text: str = "text")
         return "".join([*out, value[last:]])
 
     leaky = F.col("findings").isNotNull()
-    changed = F.when(leaky, redact(F.when(leaky, F.col(text)), "findings")).otherwise(F.col(text))
-    return found.withColumn(text, changed).select(*docs.columns)
+    changed = F.when(leaky, redact(F.when(leaky, F.col("text")), "findings")).otherwise(F.col("text"))
+    return found.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
