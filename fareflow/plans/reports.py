@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareflow.operators import deals, fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops
@@ -210,13 +211,18 @@ def request_conversion(spark: SparkSession, folder: str) -> DataFrame:
     # they are checkpointed once (small rows, no request bodies) instead of
     # being read, shuffled and tokenised twice.
     resolved = checkpointed(request_jobs.request_resolve(spark, folder))
+    # Equal searches find equal tickets: one request stands for all of them.
+    search = ["origin_code", "destination_code", "travel_date", "nbPassengers", "escale"]
+    accepted = resolved.where(F.col("reject_reason").isNull())
+    searches = accepted.groupBy(*search).agg(F.min("request_id").alias("request_id"), F.first("reject_reason").alias("reject_reason"))
     tickets = request_jobs.resolved_request_tickets(
-        resolved,
+        searches,
         read_table(spark, folder, "offers", SEARCH_READ_DDL),
         read_table(spark, folder, "airlines"),
         read_table(spark, folder, "airports"),
     )
-    return request_reports.request_conversion(resolved, tickets)
+    served = searches.join(tickets.select("request_id"), "request_id", "left_semi")
+    return request_reports.request_conversion(resolved, accepted.join(served.select(*search), search, "left_semi"))
 
 
 def unknown_token_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming.readwriter import DataStreamReader
 from pyspark.sql.utils import AnalysisException
 
 from fareflow.functions import jsontext as J
@@ -30,6 +32,26 @@ LANDED_OFFER_JSON_DDL = (
 QUARANTINE_DDL = "file_name STRING, landed_at TIMESTAMP, invalid_reason STRING, landed_date DATE"
 
 
+def _offer_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.option("wholetext", True).text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def offer_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored offer files, one JSON array each and named by their request key,
+    as ``file_name, landed_at, content``.  A filter on ``file_name`` keeps other
+    files from being opened."""
+    return _offer_files(spark.read.option("ignoreMissingFiles", True), folder)
+
+
+def offer_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`offer_file_scan` as a stream of newly stored files."""
+    return _offer_files(spark.readStream, folder)
+
+
 def latest_file_versions(files: DataFrame) -> DataFrame:
     """One row per ``file_name``: the version with the greatest ``landed_at``,
     ties broken by the greatest ``content``."""

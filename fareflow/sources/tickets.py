@@ -90,6 +90,13 @@ def stored_tickets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stored_tickets_if_any(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`stored_tickets`, without rows while no request is answered yet."""
+    if _stored_if_any(spark, path) is not None:
+        return stored_tickets(spark, path)
+    return spark.createDataFrame([], STORED_DDL).select("request_key", "landed_at", *TICKET_COLUMNS)
+
+
 def stored_requests(spark: SparkSession, path: str) -> DataFrame | None:
     """``request_key, landed_at`` of every request answered under ``path``, or
     None when nothing is stored there."""

@@ -79,14 +79,24 @@ def completed_files(spark: SparkSession, output: str) -> DataFrame:
     """The winning version of every file seen so far, with ``batch_id`` of the
     first batch that processed it; valid ones count as completed."""
     versions = spark.read.schema(VERSIONS_DDL).parquet(_versions_path(output))
-    best = versions.groupBy("file_name").agg(
-        F.max(F.struct("landed_at", "content", (-F.col("batch_id")).alias("neg_batch"))).alias("v")
+    # Narrow columns only: each file's latest landing and the distinct contents it had then.
+    seen = versions.groupBy("file_name", "landed_at", "content_sha").agg(
+        F.min(F.struct("batch_id", "n_offers", "invalid_reason")).alias("v")
     )
-    return best.join(versions, "file_name").where(
-        (F.col("landed_at") == F.col("v.landed_at"))
-        & (F.col("content") == F.col("v.content"))
-        & (F.col("batch_id") == -F.col("v.neg_batch"))
-    ).select("file_name", "landed_at", "content_sha", "batch_id", "n_offers", "invalid_reason")
+    newest = seen.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    latest = seen.join(newest, ["file_name", "landed_at"], "left_semi").select(
+        "file_name", "landed_at", "content_sha", "v.batch_id", "v.n_offers", "v.invalid_reason"
+    )
+    tied = latest.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if tied.isEmpty():
+        return latest
+    # Texts are read only to order versions that landed at the same time.
+    lost = versions.join(tied, ["file_name", "landed_at"], "left_semi").groupBy("file_name", "landed_at").agg(
+        F.max_by("content_sha", "content").alias("greatest")
+    )
+    return latest.join(lost, ["file_name", "landed_at"], "left").where(
+        F.col("greatest").isNull() | (F.col("greatest") == F.col("content_sha"))
+    ).drop("greatest")
 
 
 def current_tickets(spark: SparkSession, output: str) -> DataFrame:
