@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.storage import frugal, written
+from fareflow.llm.storage import map_texts, written
 
 WINDOW = 10
 #: Words of benchmark items in one broadcast automaton (some 100 MB at most).
@@ -177,7 +177,7 @@ def _matched(docs: DataFrame, text: str, automaton: PassageAutomaton) -> DataFra
                 [batch.column(0), pa.array(found, batch.schema.field(1).type)], schema=batch.schema
             )
 
-    return docs.mapInArrow(frugal(match), docs.schema)
+    return map_texts(docs, match, docs.schema)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

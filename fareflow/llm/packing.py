@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.ranks import numbered
-from fareflow.llm.storage import frugal, written
+from fareflow.llm.storage import map_texts, written
 from fareflow.llm.tokenizing import encoder
 
 CAPACITY = 2048
@@ -135,7 +135,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, *, capacity: int = CAPA
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(frugal(cut), PIECES)
+    return map_texts(rows, cut, PIECES)
 
 
 def packed(docs: DataFrame, tokenizer: str, end_id: int, *, capacity: int = CAPACITY) -> DataFrame:
@@ -165,4 +165,4 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, *, capacity: int = CAPA
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:5], "sequence_id", "offset"])
 
     ranked = numbered(cut, "length", ["doc_id", "piece", "ids_crc32"], "rank")
-    return ranked.select(*cut.columns, "rank").mapInArrow(frugal(place), f"{PIECES}, sequence_id bigint, offset bigint")
+    return map_texts(ranked.select(*cut.columns, "rank"), place, f"{PIECES}, sequence_id bigint, offset bigint")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fareflow.session import run_folder
-from fareflow.llm.storage import frugal
+from fareflow.llm.storage import map_texts
 
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 LEDGER = f"blob string, rule_version string, findings {FINDINGS}"
@@ -107,7 +107,7 @@ def scan(versions: DataFrame, ledger: str, *, content: str = "text", rules: tupl
                 ["blob", "rule_version", "findings"],
             )
 
-    unseen.mapInArrow(frugal(search), LEDGER).write.mode("append").parquet(ledger)
+    map_texts(unseen, search, LEDGER).write.mode("append").parquet(ledger)
     found = _ledger(versions, ledger).where((F.col("rule_version") == rule_version) & (F.size("findings") > 0))
     found = found.select(F.col("blob").alias("_blob"), "findings")
     return versions.drop("findings").withColumn("_blob", blob).join(found, "_blob", "left").drop("_blob")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fareflow.llm.components import connected_components
-from fareflow.llm.storage import frugal, written
+from fareflow.llm.storage import map_texts, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(frugal(compute), f"doc_id {kind}, fingerprint bigint")
+    return map_texts(rows, compute, f"doc_id {kind}, fingerprint bigint")
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -97,7 +97,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return lists.mapInArrow(frugal(verify), "a bigint, b bigint")
+    return map_texts(lists, verify, "a bigint, b bigint")
 
 
 def near_duplicate_groups(

@@ -7,9 +7,14 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from fareflow.session import run_folder
 
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows in an Arrow batch of whole texts.
+TEXT_ROWS = 1000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read again: later
@@ -24,10 +29,17 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).replace("file:/", "/", 1).replace("///", "/", 1))
 
 
-def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """``task`` (for mapInArrow) that gives memory it no longer needs back to
-    the system after each batch.  Workers live on from stage to stage, so what
-    one stage held would otherwise add to the needs of the next."""
+def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow(task, schema)`` for rows that hold whole texts.
+
+    The JVM and the worker each hold a batch several times over, so the
+    session's batch size is lowered to TEXT_ROWS where it is larger.  Workers
+    live on from stage to stage; they give memory that they no longer need back
+    to the system after each batch.
+    """
+    conf = rows.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS_CONF)) <= TEXT_ROWS:
+        conf.set(BATCH_ROWS_CONF, str(TEXT_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in task(batches):
@@ -36,4 +48,4 @@ def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]])
             pa.default_memory_pool().release_unused()
         pa.default_memory_pool().release_unused()
 
-    return run
+    return rows.mapInArrow(run, schema)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.storage import file_system, written
+from fareflow.llm.storage import file_system, map_texts, written
 from fareflow.llm.tokenizing import encoder
 from fareflow.session import run_folder
 
@@ -146,7 +146,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str = "do
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([halves(x + end) for x in ids], pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, ids binary")
+    return map_texts(rows, encode, "doc_id bigint, ids binary")
 
 
 def _counts(tokens: DataFrame) -> np.ndarray:

@@ -14,8 +14,8 @@ from functools import cache
 
 import numpy as np
 
-#: Words remembered by each worker process (about 40 MB).
-REMEMBERED = 200_000
+#: Words remembered by each worker process (about 80 MB).
+REMEMBERED = 400_000
 BATCH = 64
 
 
@@ -46,7 +46,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _bulk(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, from few calls where token edges tell words apart."""

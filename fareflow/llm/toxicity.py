@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.storage import frugal
+from fareflow.llm.storage import map_texts
 
 #: Labelled documents of each class that the machine is trained on at most.
 TRAIN_DOCUMENTS = 2500
@@ -217,7 +217,7 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signs, pa.list_(pa.float64())), pa.array(machine.probability(values))], ["row", "signs", "score"])
 
     rows = docs.drop("signs", "score").select(F.struct("*").alias("row"))
-    return rows.mapInArrow(frugal(score), f"row {rows.schema['row'].dataType.simpleString()}, signs array<double>, score double").select("row.*", "signs", "score")
+    return map_texts(rows, score, f"row {rows.schema['row'].dataType.simpleString()}, signs array<double>, score double").select("row.*", "signs", "score")
 
 
 def train(docs: DataFrame, labels: DataFrame, *, usable: Column | bool = True) -> Machine:
@@ -259,7 +259,7 @@ def _trained(sample: DataFrame) -> Machine:
 
         types = {f.name: f.dataType.simpleString() for f in sample.schema}
         rows = sample.select("doc_id", "text", "toxic")
-        return rows.mapInArrow(frugal(split), f"doc_id {types['doc_id']}, {kind} string, toxic {types['toxic']}")
+        return map_texts(rows, split, f"doc_id {types['doc_id']}, {kind} string, toxic {types['toxic']}")
 
     found_in = [F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")]
     rare = F.col("good") * n_toxic * 5 <= F.col("bad") * n_clean
