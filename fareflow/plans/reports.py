@@ -141,14 +141,15 @@ def airline_offer_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validates every offer row, writes clean rows and a quarantine with
-    reasons, and returns both as written."""
+    """Validates every offer row and writes whole offers to two tables, clean
+    ones and a quarantine with reasons (folders ``table=clean`` and
+    ``table=quarantine``); returns the verdicts as written."""
     checked = quality.offer_validation(
-        _offers(spark, folder), read_table(spark, folder, "airlines"), read_table(spark, folder, "airports")
-    )
+        read_table(spark, folder, "offers"), read_table(spark, folder, "airlines"), read_table(spark, folder, "airports")
+    ).withColumn("table", F.when(F.col("valid"), "clean").otherwise("quarantine"))
     out = run_folder(spark, "offer_validation")
-    checked.write.partitionBy("valid").parquet(out)
-    written = spark.read.parquet(out)
+    checked.write.partitionBy("table").parquet(out)
+    written = spark.read.schema(checked.schema).parquet(out)
     return written.select("request_key", "landed_at", "offer_id", "reasons", "valid")
 
 

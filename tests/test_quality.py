@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from fareflow.operators import quality
 from fareflow.plans import reports
 from fareflow.plans import requests as jobs
 
@@ -90,3 +91,13 @@ def test_top_routes_and_unknown_tokens(spark, folder):
     ranked = sorted(requests_using.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:100]
     got = [(r.rank, r.token, r.requests, r.occurrences) for r in reports.unknown_token_report(spark, folder).collect()]
     assert sorted(got) == [(i + 1, t, n, uses[t]) for i, (t, n) in enumerate(ranked)]
+
+
+def test_offer_validation_keeps_types_and_whole_offers(spark, small):
+    written = reports.offer_validation(spark, small)
+    assert dict(written.dtypes)["valid"] == "boolean"
+    offers = spark.read.parquet(f"{small}/offers.parquet")
+    checked = quality.offer_validation(offers, *(spark.read.parquet(f"{small}/{t}.parquet") for t in ("airlines", "airports")))
+    kept = checked.select("offer.*")
+    assert kept.columns == offers.columns
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, offers.collect()))
