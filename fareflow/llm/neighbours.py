@@ -108,32 +108,58 @@ def merged(lists: DataFrame, n: int) -> DataFrame:
     return joined.mapInArrow(merge, LISTS)
 
 
-def first_lists(nodes: DataFrame, count: int) -> DataFrame:
-    """Neighbours of every node within its leaf of each random-projection tree."""
+def leaf_numbers(x: np.ndarray, directions: np.ndarray, limits: list[np.ndarray]) -> np.ndarray:
+    """The leaf of each vector after as many splits as there are ``limits``."""
+    leaf = np.zeros(len(x), "i8")
+    for direction, limit in zip(directions, limits, strict=False):
+        leaf = leaf * 2 + (x @ direction > limit[leaf])
+    return leaf
+
+
+def grown_trees(nodes: DataFrame, count: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+    """(directions, thresholds of each level) of every tree.  The first levels
+    split at the medians of a sample; where its leaves get too small for that,
+    the medians come from all vectors."""
     sample = matrix(pa.array([r["v"] for r in nodes.orderBy(F.xxhash64("node")).limit(TREE_SAMPLE).select("v").collect()], pa.binary()), "<f2").astype("f4") if count else np.zeros((0, 1), "f4")
     depth = max(0, math.ceil(math.log2(max(1, count) / LEAF)))
     fitted = min(depth, int(math.log2(max(1, len(sample) / 16))))
-    parts = 1 << (depth - fitted)
     rng = np.random.default_rng(7)
     trees = []
     for _ in range(TREES if depth else 1):
-        directions = rng.normal(size=(fitted, sample.shape[1])).astype("f4")
+        directions = rng.normal(size=(depth, sample.shape[1])).astype("f4")
         leaf, limits = np.zeros(len(sample), int), []
-        for direction in directions:
+        for direction in directions[:fitted]:
             at = sample @ direction
             limits.append(np.array([np.median(at[leaf == k]) if (leaf == k).any() else 0.0 for k in range(1 << len(limits))]))
             leaf = leaf * 2 + (at > limits[-1][leaf])
         trees.append((directions, limits))
-    shared = nodes.sparkSession.sparkContext.broadcast(trees)
+    for level in range(fitted, depth):
+
+        def project(batches: Iterator[pa.RecordBatch], level=level) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = matrix(batch.column(0), "<f2").astype("f4")
+                for tree, (directions, limits) in enumerate(trees):
+                    at = (x @ directions[level]).astype("f8")
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), tree)), pa.array(leaf_numbers(x, directions, limits)), pa.array(at)], ["tree", "leaf", "at"])
+
+        places = nodes.select("v").mapInArrow(project, "tree bigint, leaf bigint, at double")
+        medians = places.groupBy("tree", "leaf").agg(F.percentile_approx("at", 0.5, 100).alias("median")).collect()
+        for _, limits in trees:
+            limits.append(np.zeros(1 << level))
+        for row in medians:
+            trees[row["tree"]][1][level][row["leaf"]] = row["median"]
+    return trees
+
+
+def first_lists(nodes: DataFrame, count: int) -> DataFrame:
+    """Neighbours of every node within its leaf of each random-projection tree."""
+    shared = nodes.sparkSession.sparkContext.broadcast(grown_trees(nodes, count))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, ids = matrix(batch.column(1), "<f2").astype("f4"), batch.column(0).to_numpy()
+            x = matrix(batch.column(1), "<f2").astype("f4")
             for tree, (directions, limits) in enumerate(shared.value):
-                leaf = np.zeros(len(x), "i8")
-                for direction, limit in zip(directions, limits, strict=True):
-                    leaf = leaf * 2 + (x @ direction > limit[leaf])
-                key = (leaf * parts + (ids * 2654435761 >> 7) % parts) * len(shared.value) + tree
+                key = leaf_numbers(x, directions, limits) * len(shared.value) + tree
                 yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(0), batch.column(1)], ["leaf", "node", "v"])
 
     def compare(table: pa.Table) -> pa.Table:

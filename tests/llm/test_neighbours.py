@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fareflow.llm import neighbours
@@ -21,8 +22,11 @@ def found(df):
     return out
 
 
-def test_recall_against_all_products(spark, monkeypatch):
+@pytest.mark.parametrize("sample", [20_000, 32])
+def test_recall_against_all_products(spark, monkeypatch, sample):
+    """Also where the sample is too small to fit all levels of the trees."""
     monkeypatch.setattr(neighbours, "LEAF", 200)
+    monkeypatch.setattr(neighbours, "TREE_SAMPLE", sample)
     rng = np.random.default_rng(0)
     x = (rng.normal(size=(60, 16))[rng.integers(0, 60, 3000)] + 0.7 * rng.normal(size=(3000, 16))).astype("f4")
     ids = np.arange(3000)
@@ -31,7 +35,7 @@ def test_recall_against_all_products(spark, monkeypatch):
     best = exact(ids, x, ids[::20], 10)
     assert near.keys() == best.keys()
     shared = sum(len({i for i, _ in near[q]} & {i for i, _ in best[q]}) for q in best)
-    assert shared >= 0.95 * 10 * len(best)
+    assert shared >= 0.95 * 10 * len(best), shared / (10 * len(best))
 
 
 def test_copies_ties_and_unusable_vectors(spark):
