@@ -5,6 +5,9 @@ node first neighbours from its leaves.  Each round of NN-descent then joins
 nodes with their neighbours' neighbours: every node receives the vectors of
 the nodes linked to it and introduces them to each other.  A query walks the
 finished graph greedily, always expanding the best nodes it has not expanded.
+
+Vectors keep the precision they come in and are compared in double precision,
+so that the order within a group of near copies is right as well.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from fareflow.llm.storage import written
+from fareflow.llm.storage import map_texts, written
 
 #: Neighbours kept for each node.
 NEIGHBOURS = 32
@@ -35,7 +39,7 @@ QUERY_BLOCK = 10_000
 #: Members of a node's neighbourhood that are compared in one matrix.
 MEETING = 512
 
-LISTS = "node bigint, ids array<bigint>, scores array<float>"
+LISTS = "node bigint, ids array<bigint>, scores array<double>"
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -58,9 +62,21 @@ def smallest_ids(rows: DataFrame, n: int) -> DataFrame:
     return rows.select(F.element_at("ids", 1).alias("node"), "vector", "ids")
 
 
-def matrix(column: pa.Array, kind: str) -> np.ndarray:
-    """Equally long binary values as the rows of a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+def packed(x: np.ndarray, single: bool) -> list[bytes]:
+    """The rows of ``x`` as binary values: a byte for the size of a component,
+    then the components, in single precision where that loses nothing."""
+    return [(b"\4" if single else b"\10") + v.tobytes() for v in x.astype("<f4" if single else "<f8")]
+
+
+def matrix(values: list[bytes]) -> np.ndarray:
+    """Equally long packed vectors as the rows of a matrix."""
+    kind = f"<f{values[0][0]}" if values else "<f8"
+    return np.frombuffer(b"".join([v[1:] for v in values]), kind).reshape(len(values), -1).astype("f8")
+
+
+def closeness(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Minus the squared distance of every row of ``x`` to every row of ``y``."""
+    return 2 * (x @ y.T) - (x * x).sum(axis=1)[:, None] - (y * y).sum(axis=1)
 
 
 def best(ids: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +91,8 @@ def introductions(ids: np.ndarray, vectors: np.ndarray, worst: np.ndarray, n: in
     """Compares all members with each other, MEETING at a time, and yields for
     each the ids and scores of up to ``n`` others better than its worst."""
     for i in range(0, len(ids), MEETING):
-        own, x = ids[i : i + MEETING], vectors[i : i + MEETING].astype("f4")
-        scores = x @ x.T
+        own, x = ids[i : i + MEETING], vectors[i : i + MEETING]
+        scores = closeness(x, x)
         scores[own[:, None] == own[None, :]] = -np.inf
         kept = min(n, len(own) - 1)
         if kept < 1:
@@ -91,7 +107,7 @@ def introductions(ids: np.ndarray, vectors: np.ndarray, worst: np.ndarray, n: in
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     node, ids, scores = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float32()))], ["node", "ids", "scores"])
+    return pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(ids, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float64()))], ["node", "ids", "scores"])
 
 
 def merged(lists: DataFrame, n: int) -> DataFrame:
@@ -120,13 +136,13 @@ def grown_trees(nodes: DataFrame, count: int) -> list[tuple[np.ndarray, list[np.
     """(directions, thresholds of each level) of every tree.  The first levels
     split at the medians of a sample; where its leaves get too small for that,
     the medians come from all vectors."""
-    sample = matrix(pa.array([r["v"] for r in nodes.orderBy(F.xxhash64("node")).limit(TREE_SAMPLE).select("v").collect()], pa.binary()), "<f2").astype("f4") if count else np.zeros((0, 1), "f4")
+    sample = matrix([bytes(r["v"]) for r in nodes.orderBy(F.xxhash64("node")).limit(TREE_SAMPLE).select("v").collect()]) if count else np.zeros((0, 1))
     depth = max(0, math.ceil(math.log2(max(1, count) / LEAF)))
     fitted = min(depth, int(math.log2(max(1, len(sample) / 16))))
     rng = np.random.default_rng(7)
     trees = []
     for _ in range(TREES if depth else 1):
-        directions = rng.normal(size=(depth, sample.shape[1])).astype("f4")
+        directions = rng.normal(size=(depth, sample.shape[1]))
         leaf, limits = np.zeros(len(sample), int), []
         for direction in directions[:fitted]:
             at = sample @ direction
@@ -137,9 +153,9 @@ def grown_trees(nodes: DataFrame, count: int) -> list[tuple[np.ndarray, list[np.
 
         def project(batches: Iterator[pa.RecordBatch], level=level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = matrix(batch.column(0), "<f2").astype("f4")
+                x = matrix(batch.column(0).to_pylist())
                 for tree, (directions, limits) in enumerate(trees):
-                    at = (x @ directions[level]).astype("f8")
+                    at = x @ directions[level]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), tree)), pa.array(leaf_numbers(x, directions, limits)), pa.array(at)], ["tree", "leaf", "at"])
 
         places = nodes.select("v").mapInArrow(project, "tree bigint, leaf bigint, at double")
@@ -157,15 +173,15 @@ def first_lists(nodes: DataFrame, count: int) -> DataFrame:
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch.column(1), "<f2").astype("f4")
+            x = matrix(batch.column(1).to_pylist())
             for tree, (directions, limits) in enumerate(shared.value):
                 key = leaf_numbers(x, directions, limits) * len(shared.value) + tree
                 yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(0), batch.column(1)], ["leaf", "node", "v"])
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, x, rows = table["node"].to_numpy(), matrix(table["v"].combine_chunks(), "<f2").astype("f4"), []
+        ids, x, rows = table["node"].to_numpy(), matrix(table["v"].to_pylist()), []
         for i in range(0, len(ids), MEETING):
-            scores = x[i : i + MEETING] @ x.T
+            scores = closeness(x[i : i + MEETING], x)
             scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
             kept = min(NEIGHBOURS, len(ids) - 1)
             top = np.argpartition(-scores, kept - 1, axis=1)[:, :kept] if kept else np.empty((len(scores), 0), int)
@@ -181,7 +197,7 @@ def neighbourhoods(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     lists or that list it, with their vectors and lowest scores."""
     edges = graph.select("node", F.explode("ids").alias("id"))
     both = edges.union(edges.select("id", "node")).distinct()
-    known = nodes.select(F.col("node").alias("id"), "v").join(graph.select(F.col("node").alias("id"), F.coalesce(F.array_min("scores"), F.lit(-1e30)).cast("float").alias("worst")), "id")
+    known = nodes.select(F.col("node").alias("id"), "v").join(graph.select(F.col("node").alias("id"), F.coalesce(F.array_min("scores"), F.lit(float("-inf")).cast("double")).alias("worst")), "id")
     return both.join(known, "id").groupBy("node").agg(F.collect_list(F.struct("id", "worst", "v")).alias("members"))
 
 
@@ -193,31 +209,38 @@ def descended(graph: DataFrame, nodes: DataFrame) -> DataFrame:
             rows = []
             for members in batch.column(0):
                 m = members.values
-                rows += introductions(m.field("id").to_numpy(), matrix(m.field("v"), "<f2"), m.field("worst").to_numpy(), 8)
+                rows += introductions(m.field("id").to_numpy(), matrix(m.field("v").to_pylist()), m.field("worst").to_numpy(), 8)
                 if len(rows) > 20_000:
                     yield _batch(rows)
                     rows = []
             yield _batch(rows)
 
-    new = neighbourhoods(graph, nodes).select("members").mapInArrow(introduce, LISTS)
+    new = map_texts(neighbourhoods(graph, nodes).select("members"), introduce, LISTS)
     return merged(graph.union(new), NEIGHBOURS)
 
 
 def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(node, members): every node with all nodes linked to it.  ``nodes`` has
-    the columns node and v (half-precision vector)."""
+    the columns node and v (packed vector)."""
     graph = written(first_lists(nodes, nodes.count()), "neighbour-lists")
     for _ in range(rounds):
         graph = written(descended(graph, nodes), "neighbour-lists")
     return written(neighbourhoods(graph, nodes), "neighbour-graph")
 
 
+def _leading(ids: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` ids and all whose scores differ from the last of them by
+    no more than rounding can."""
+    return ids[scores >= scores[:n][-1] - 1e-13 * abs(scores[0])] if len(ids) else ids
+
+
 def search(graph: DataFrame, queries: list[tuple[int, bytes]], n: int) -> list[tuple[int, np.ndarray]]:
     """(query node, the nodes found, best first) for each of ``queries`` (start
     node, vector): at most QUERY_BLOCK, whose state stays on the driver."""
     context = graph.sparkSession.sparkContext
-    x = np.frombuffer(b"".join(v for _, v in queries), "<f2").reshape(len(queries), -1).astype("f4")
-    found = [(np.array([node]), np.array([-np.inf], "f4")) for node, _ in queries]
+    x = matrix([v for _, v in queries])
+    x[:, -1] = 0
+    found = [(np.array([node]), np.array([-np.inf])) for node, _ in queries]
     done: list[set[int]] = [set() for _ in queries]
     vectors = context.broadcast(x)
     while True:
@@ -227,8 +250,8 @@ def search(graph: DataFrame, queries: list[tuple[int, bytes]], n: int) -> list[t
                 done[q].add(node)
                 asked.setdefault(node, []).append(q)
         if not asked:
-            return [(node, ids[ids != node][:n]) for (node, _), (ids, _) in zip(queries, found, strict=True)]
-        lowest = np.array([s[-1] if len(s) == BEAM else -np.inf for _, s in found], "f4")
+            return [(node, _leading(ids[ids != node], scores[ids != node], n)) for (node, _), (ids, scores) in zip(queries, found, strict=True)]
+        lowest = np.array([s[-1] if len(s) == BEAM else -np.inf for _, s in found])
         frontier = context.broadcast((asked, lowest))
 
         def expand(batches: Iterator[pa.RecordBatch], frontier=frontier) -> Iterator[pa.RecordBatch]:
@@ -239,7 +262,7 @@ def search(graph: DataFrame, queries: list[tuple[int, bytes]], n: int) -> list[t
                     if node not in asked:
                         continue
                     ids, who = members.values.field("id").to_numpy(), asked[node]
-                    scores = vectors.value[who] @ matrix(members.values.field("v"), "<f2").astype("f4").T
+                    scores = vectors.value[who] @ matrix(members.values.field("v").to_pylist()).T
                     for q, row in zip(who, scores, strict=True):
                         better = row > lowest[q]
                         if better.any():
@@ -247,7 +270,7 @@ def search(graph: DataFrame, queries: list[tuple[int, bytes]], n: int) -> list[t
                             gathered[q] = best(np.concatenate([before[0], ids[better]]), np.concatenate([before[1], row[better]]), BEAM)
             yield _batch([(q, *lists) for q, lists in gathered.items()])
 
-        for row in graph.mapInArrow(expand, LISTS).toArrow().to_batches():
+        for row in map_texts(graph, expand, LISTS).toArrow().to_batches():
             for q, ids, scores in zip(row.column(0).to_pylist(), row.column(1), row.column(2), strict=True):
                 own = found[q]
                 ids, scores = ids.values.to_numpy(), scores.values.to_numpy()
@@ -270,16 +293,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int, *, vec_id: str = "vec_i
     largest = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).head()[0] or 1.0
     classes = written(smallest_ids(rows, k + 1), "vector-classes")
 
-    def half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    single = isinstance(vectors.schema[vector].dataType.elementType, FloatType) and largest < 1e70
+
+    def lengthened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more component gives all nodes the same length, so that the
         # largest inner product is also the nearest node.
         for batch in batches:
             x = np.array([v.values.to_numpy() for v in batch.column(1)]).reshape(len(batch), -1)
             rest = np.sqrt(np.maximum(0.0, largest - (x * x).sum(axis=1)))
-            out = (np.column_stack([x, rest]) / math.sqrt(largest)).astype("<f2")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in out], pa.binary())], ["node", "v"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed(np.column_stack([x, rest]), single), pa.binary())], ["node", "v"])
 
-    nodes = written(classes.select("node", "vector").mapInArrow(half, "node bigint, v binary"), "vector-nodes")
+    nodes = written(classes.select("node", "vector").mapInArrow(lengthened, "node bigint, v binary"), "vector-nodes")
     graph = build_graph(nodes)
 
     asked = written(rows.where(queries).distinct().withColumn("key", F.xxhash64("vector")).join(classes.withColumn("key", F.xxhash64("vector")).select("key", F.col("vector").alias("same"), "node"), "key").where("vector = same").select("vec_id", "node", "vector"), "queries")
@@ -288,9 +312,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int, *, vec_id: str = "vec_i
     found = None
     for block in range(blocks):
         part = nodes.join(wanted, "node").where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block)
-        starts = []
-        for row in part.select("node", "v").collect():
-            starts.append((row["node"], np.append(np.frombuffer(row["v"], "<f2")[:-1], np.float16(0)).tobytes()))
+        starts = [(row["node"], bytes(row["v"])) for row in part.select("node", "v").collect()]
         if starts:
             hits = [(int(q), int(i)) for q, ids in search(graph, starts, 2 * k) for i in [q, *ids.tolist()]]
             hits = written(spark.createDataFrame(hits, "start bigint, node bigint"), "hits")

@@ -52,3 +52,16 @@ def test_few_or_no_vectors(spark):
     assert found(neighbours.nearest(df, F.lit(True), 20)) == {0: [(1, 2.0)], 1: [(0, 2.0)]}
     assert neighbours.nearest(df.limit(1), F.lit(True), 20).count() == 0
     assert neighbours.nearest(df.limit(0), F.lit(True), 20).count() == 0
+
+
+@pytest.mark.parametrize("noise", [1e-3, 1e-5])
+def test_order_within_a_large_group_of_near_copies(spark, noise):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=64) / 8 + noise * rng.normal(size=(1000, 64))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype("f4")
+    ids = np.arange(1000)
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x, strict=True)], "vec_id long, embedding array<float>")
+    near = found(neighbours.nearest(df, F.col("vec_id") % 20 == 0, 20))
+    best = exact(ids, x, ids[::20], 20)
+    shared = sum(len({i for i, _ in near[q]} & {i for i, _ in best[q]}) for q in best)
+    assert shared >= 0.95 * 20 * len(best), shared / (20 * len(best))
