@@ -41,6 +41,19 @@ ASIDE_WORDS = frozenset(
 REGIONS = frozenset(("article", "main", "body", "html"))
 HOLDERS = frozenset(("div", "section", "td", "table"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Elements whose end tag may be missing: a start tag ends the open elements of
+#: the first set, looking no further out than the second.
+_CELLS, _TABLE = frozenset(("td", "th", "caption")), frozenset(("table",))
+_ROWS = _CELLS | {"tr"}
+ENDS = {
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu", "table"))),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl", "table")))),
+    **dict.fromkeys(("td", "th"), (_CELLS, _TABLE)),
+    "tr": (_ROWS, _TABLE),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot"}, _TABLE)),
+}
+#: Any other block ends an open paragraph.
+PARAGRAPH = (frozenset(("p",)), _CELLS | _TABLE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 SIGMA = 2.0
@@ -78,12 +91,26 @@ class LineReader(HTMLParser):
         named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
         return bool(named) and not ASIDE_WORDS.isdisjoint(_PARTS.split(named))
 
+    def _end_open(self, names: frozenset[str], within: frozenset[str]) -> None:
+        """Closes the open elements called ``names`` inside the nearest of ``within``."""
+        last = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in within:
+                break
+            if self.open[i][0] in names:
+                last = i
+        if last is not None:
+            del self.open[last:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             while self.open and self.open[-1][0] in ("head", "title"):
                 self.open.pop()
         if tag in BLOCKS:
             self._line()
+            self._end_open(*PARAGRAPH)
+            if tag in ENDS:
+                self._end_open(*ENDS[tag])
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
@@ -110,7 +137,10 @@ class LineReader(HTMLParser):
                 break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        before = len(self.open)
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            del self.open[before:]
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):

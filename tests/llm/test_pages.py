@@ -30,6 +30,20 @@ def test_pages_without_an_article_element():
     assert lines[0] == "Head" and lines[-1] == "Bye." and len(lines) == 5
 
 
+@pytest.mark.parametrize("html", [
+    "<article><p class=notice>Note<p>Body text.</article>",
+    "<article><p class=notice>Note<div>Body text.</div></article>",
+    "<article><ul><li class=share>Share<li>Body text.</ul></article>",
+    "<article><dl><dt class=ad>Buy<dd>Body text.</dl></article>",
+    "<article><table><tr><td class=ad>Buy<td>Body text.</table></article>",
+    "<article><table><tr class=ad><td>Buy<tr><td>Body text.</table></article>",
+    "<article><div><svg class=icon />Body text.</div></article>",
+])
+def test_left_out_elements_without_an_end_tag_end_where_html_ends_them(html):
+    more = "<p>More of the same article, in a paragraph that is long enough.</p>"
+    assert main_text(html.replace("</article>", more + "</article>")).split("\n") == ["Body text.", more[3:-4]]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 2), (3, "u", "just text & more", 3), (3, "u", "just text & more", 3), (None, "u", "<p>a</b></div></p>&#x41;<", 4), (5, "u", "<script>never closed <p>x", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
