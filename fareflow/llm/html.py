@@ -5,15 +5,18 @@ for each block of the page.  A line's ratio of text to tags, smoothed over its
 neighbours with a Gaussian, is high in running text and low in menus and
 forms.  Lines above the threshold mark the content regions, and each region is
 returned whole, so its headings and short paragraphs stay.  Elements that say
-what they are (navigation, adverts, forms, reader comments and the like) never
-count as content.
+what they are (navigation, adverts, reader comments and the like) never count as
+content.  A form or a mere word in a class can also belong to a wrapper around
+the article; those that hold much of the page's text are left to the ratios.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,11 @@ BLOCKS = frozenset(
 )
 #: Elements whose text never belongs to the article.
 ASIDE = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
-#: Words of a class, id or role that mark the same in a general element.
+#: Words of a class, id or role that mark the same in a general element, as a
+#: form does, unless it is a wrapper.
 ASIDE_WORDS = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments consent cookie "
     "cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay "
@@ -59,52 +63,85 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIGMA = 2.0
 #: Share of the mean smoothed ratio above which a line marks its region.
 THRESHOLD = 0.5
+#: Share of the text from which equally marked elements are wrappers.
+WRAPPED = 1 / 3
+#: Share of a page's text from which its article elements hold the article.
+IN_ARTICLES = 1 / 4
 
 _PARTS = re.compile(r"[^a-z0-9]+")
 
 
+class Element(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    name: str = ""
+    left_out: bool = False
+    region: int = 0
+    #: Marks of the element and those around it: listed words, or "form".
+    marks: frozenset[frozenset[str]] = frozenset()
+    in_article: bool = False
+
+
 class LineReader(HTMLParser):
-    """Collects (text, tags, region) for every line outside marked elements."""
+    """Collects the pieces of text, tags and region of every line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.text: list[str] = []
+        self.pieces: list[tuple[list[tuple[str, Element]], int, int]] = []
+        self.text: list[tuple[str, Element]] = []
         self.tags = 0
-        #: Open elements that matter: (name, left out, region).
-        self.open: list[tuple[str, bool, int]] = []
+        #: Open elements that matter.
+        self.open: list[Element] = []
         self.regions = 0
 
     def _line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text or self.tags:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+        if self.text or self.tags:
+            self.pieces.append((self.text, self.tags, self.open[-1].region if self.open else 0))
         self.text, self.tags = [], 0
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE:
-            return True
-        if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
-        if tag in REGIONS or tag in HEADINGS:
-            return False
-        named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        return bool(named) and not ASIDE_WORDS.isdisjoint(_PARTS.split(named))
+    def _left_out(self, tag: str) -> bool:
+        return tag in ASIDE or tag == "header" and not any(e.name in ("article", "main") for e in self.open)
+
+    def _asides(self) -> set[frozenset[str]]:
+        """The marks of elements that stand beside the article, not around it."""
+        total = inside = 0
+        held: Counter[frozenset[str]] = Counter()
+        held_inside: Counter[frozenset[str]] = Counter()
+        for pieces, _, _ in self.pieces:
+            for text, element in pieces:
+                size = len("".join(text.split()))
+                total += size
+                held.update(dict.fromkeys(element.marks, size))
+                if element.in_article:
+                    inside += size
+                    held_inside.update(dict.fromkeys(element.marks, size))
+        if inside >= IN_ARTICLES * total:
+            total, held = inside, Counter({mark: held_inside[mark] for mark in held})
+        return {mark for mark, size in held.items() if size < WRAPPED * total}
+
+    def lines(self) -> list[tuple[str, int, int]]:
+        """(text, tags, region) of every line, without the text of asides."""
+        asides, out = self._asides(), []
+        for pieces, tags, region in self.pieces:
+            text = " ".join("".join(t for t, element in pieces if asides.isdisjoint(element.marks)).split())
+            if text or tags:
+                out.append((text, tags, region))
+        return out
 
     def _end_open(self, names: frozenset[str], within: frozenset[str]) -> None:
         """Closes the open elements called ``names`` inside the nearest of ``within``."""
         last = None
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in within:
+            if self.open[i].name in within:
                 break
-            if self.open[i][0] in names:
+            if self.open[i].name in names:
                 last = i
         if last is not None:
             del self.open[last:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
-            while self.open and self.open[-1][0] in ("head", "title"):
+            while self.open and self.open[-1].name in ("head", "title"):
                 self.open.pop()
         if tag in BLOCKS:
             self._line()
@@ -112,28 +149,40 @@ class LineReader(HTMLParser):
             if tag in ENDS:
                 self._end_open(*ENDS[tag])
         self.tags += 1
+        around = self.open[-1] if self.open else Element()
         if tag == "br":
-            self.text.append(" ")
-        left_out = self._left_out(tag, attrs)
-        if tag in VOID or tag == "p" and not left_out:
+            self.text.append((" ", around))
+        if tag in VOID:
+            return
+        left_out, mark = self._left_out(tag), frozenset[str]()
+        named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        if named and tag not in HEADINGS:
+            mark = ASIDE_WORDS.intersection(_PARTS.split(named))
+        # Comments and teasers can be article elements too.
+        in_article = around.in_article or tag in ("article", "main") and not mark
+        if tag == "form":
+            mark = frozenset(("form",))
+        elif tag in REGIONS or tag == "header":
+            mark = frozenset()
+        if tag == "p" and not mark:
             return
-        before = self.open[-1] if self.open else ("", False, 0)
-        region = before[2]
-        if tag in REGIONS or tag in HOLDERS and not any(name in ("article", "main") for name, _, _ in self.open):
+        region = around.region
+        if tag in REGIONS or tag in HOLDERS and not any(e.name in ("article", "main") for e in self.open):
             self.regions += 1
             region = self.regions
-        if left_out or tag in BLOCKS:
-            self.open.append((tag, before[1] or left_out, region))
+        if left_out or mark or tag in BLOCKS:
+            marks = around.marks | {mark} if mark else around.marks
+            self.open.append(Element(tag, around.left_out or left_out, region, marks, in_article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._line()
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].name == tag:
                 del self.open[i:]
                 break
-            if self.open[i][0] in REGIONS:
+            if self.open[i].name in REGIONS:
                 break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,8 +192,9 @@ class LineReader(HTMLParser):
             del self.open[before:]
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+        around = self.open[-1] if self.open else Element()
+        if not around.left_out:
+            self.text.append((data, around))
 
     def close(self) -> None:
         super().close()
@@ -165,12 +215,13 @@ def main_text(html: str) -> str:
     reader = LineReader()
     reader.feed(html)
     reader.close()
-    if not any(text for text, _, _ in reader.lines):
+    lines = reader.lines()
+    if not any(text for text, _, _ in lines):
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in reader.lines]))
+    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
     limit = THRESHOLD * ratios.mean()
-    chosen = {r for (text, _, r), ratio in zip(reader.lines, ratios, strict=True) if text and ratio >= limit}
-    return "\n".join(text for text, _, r in reader.lines if text and (r in chosen or not chosen))
+    chosen = {r for (text, _, r), ratio in zip(lines, ratios, strict=True) if text and ratio >= limit}
+    return "\n".join(text for text, _, r in lines if text and (r in chosen or not chosen))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

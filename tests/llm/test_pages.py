@@ -44,6 +44,19 @@ def test_left_out_elements_without_an_end_tag_end_where_html_ends_them(html):
     assert main_text(html.replace("</article>", more + "</article>")).split("\n") == ["Body text.", more[3:-4]]
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='elementor-widget-container'>", "</div>"),
+    ("<div class='content has-sidebar'><article>", "</article></div>"),
+    ("<form action=page.aspx><div class='layout-with-nav'><main>", "</main></div></form>"),
+    ("<article><div class='widget text'>", "</div></article>"),
+])
+def test_wrappers_with_listed_words_keep_their_article(start, end):
+    text = [f"Paragraph {i} of an article that is long enough to be running text." for i in range(4)]
+    beside = "<div class=sidebar>Popular today</div><div id=comments><article class=comment>I like this very much.</article></div>"
+    body = "".join(f"<p>{t}</p>" for t in text)
+    assert main_text(f"<body>{start}{body}{end}{beside}</body>").split("\n") == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 2), (3, "u", "just text & more", 3), (3, "u", "just text & more", 3), (None, "u", "<p>a</b></div></p>&#x41;<", 4), (5, "u", "<script>never closed <p>x", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
