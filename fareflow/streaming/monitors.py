@@ -142,14 +142,15 @@ def decoded_messages(messages_stream: DataFrame) -> DataFrame:
 
 
 def message_landing_join_stream(messages_stream: DataFrame, files_stream: DataFrame,
-                                output: str, checkpoint: str) -> StreamingQuery:
+                                output: str, checkpoint: str, lateness: str = "1 day") -> StreamingQuery:
     """Pairs each job message with the landings of its file that happened at
-    most an hour before it was sent.  Both sides carry a one-hour watermark,
-    so join state for unmatched rows is dropped once the time condition can
-    no longer hold.  Pairs are written per micro-batch and deduplicated when
-    read."""
-    msgs = decoded_messages(messages_stream).withWatermark("sent_at", "1 hour").alias("m")
-    files = files_stream.select("file_name", "landed_at").withWatermark("landed_at", "1 hour").alias("f")
+    most an hour before it was sent.  ``lateness`` is how far a row may be
+    behind the newest event of earlier micro-batches and still find its pair;
+    later rows are dropped.  Join state for unmatched rows is kept that long
+    beyond the hour of the time condition.  Pairs are written per micro-batch
+    and deduplicated when read."""
+    msgs = decoded_messages(messages_stream).withWatermark("sent_at", lateness).alias("m")
+    files = files_stream.select("file_name", "landed_at").withWatermark("landed_at", lateness).alias("f")
     joined = msgs.join(
         files,
         F.expr("m.filename = f.file_name AND f.landed_at <= m.sent_at AND m.sent_at <= f.landed_at + INTERVAL 1 HOUR"),

@@ -4,6 +4,7 @@ file neither adds nor loses rows."""
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators import merge
@@ -121,3 +122,20 @@ def test_route_demand_windows_equal_batch_counts(spark, small):
             want[(start, r.origin)] += 1
     got = {(r.window_start, r.origin): r.requests for r in streams.route_demand_sliding_windows(spark, small).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("lateness, pairs", [("1 hour", [1]), ("6 hours", [1, 2]), (None, [1, 2])])
+def test_messages_meet_landings_that_arrive_in_a_later_batch(spark, scratch_dir, lateness, pairs):
+    """The second batch is three hours behind the first."""
+    inbox, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for number, hour in ((1, 12), (2, 9)):
+        sent, landed = (f"TIMESTAMP '2024-05-01 {hour:02}:{minute}:00'" for minute in (30, 10))
+        spark.sql(f"""SELECT {number}L AS message_id, {sent} AS sent_at, '{{"filename": "f{number}"}}' AS body""") \
+            .write.parquet(f"{inbox}/job_messages-{number}.parquet")
+        spark.sql(f"SELECT 'f{number}' AS file_name, {landed} AS landed_at, '[]' AS content") \
+            .write.parquet(f"{inbox}/offer_files-{number}.parquet")
+        run_to_end(monitors.message_landing_join_stream(
+            stream_table(spark, inbox, "job_messages"), stream_table(spark, inbox, "offer_files"), out, ckpt,
+            **({"lateness": lateness} if lateness else {}),
+        ))
+    assert sorted(r.message_id for r in monitors.message_landing_result(spark, out).collect()) == pairs
