@@ -7,6 +7,10 @@ reads as null rather than as its digits.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+
+# Spark's parser also takes Python-like text: single quotes, NaN and infinities.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -23,13 +27,14 @@ def _whole(text, kind: str) -> Column:
     object, whatever follows the value breaks at least one of the two.
     """
     t = _col(text)
-    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>")
-    named = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), f"v {kind}")["v"]
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), f"v {kind}", STRICT)["v"]
     return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, 0))
 
 
 def parse(text) -> Column:
-    """The text as a VARIANT, null when it is not one valid JSON value."""
+    """The text as a VARIANT, null when it is not one valid JSON value.  An
+    object that repeats a member name has no certain meaning and gives null."""
     return _whole(text, "variant")
 
 
@@ -77,3 +82,30 @@ def object_array_size(text) -> Column:
     found = elements(text)
     all_objects = F.forall(found, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
     return F.when(all_objects, F.size(found))
+
+
+def _with_variants(kind: DataType) -> DataType:
+    """``kind`` with a VARIANT in place of every text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_variants(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variants(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _texts_only(value: Column, kind: DataType) -> Column:
+    """A value of ``_with_variants(kind)`` as ``kind``; what is no text is null."""
+    if isinstance(kind, StructType):
+        members = [_texts_only(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*members))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda e: _texts_only(e, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
+
+
+def typed(text, kind: DataType) -> Column:
+    """JSON text as a value of ``kind``, where members that are absent or of
+    another type are null: a number is not read as its digits."""
+    return _texts_only(F.from_json(_col(text), _with_variants(kind), STRICT), kind)

@@ -43,9 +43,8 @@ OFFER_FIELDS = [
     ("travelerPricings", f"ARRAY<{TRAVELER_DDL}>"),
 ]
 
-# The document as table columns, and as one struct value.
+# The document as table columns.
 OFFER_DDL = ", ".join(f"{name} {kind}" for name, kind in OFFER_FIELDS)
-OFFER_STRUCT_DDL = "STRUCT<" + ", ".join(f"{name}: {kind}" for name, kind in OFFER_FIELDS) + ">"
 
 # A landed offer row: the document plus the request key and landing time.
 LANDED_OFFER_DDL = "request_key STRING, landed_at TIMESTAMP, " + OFFER_DDL

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming.readwriter import DataStreamReader
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from fareflow.functions import jsontext as J
 from fareflow.functions.keys import key_flag
 from fareflow.functions.timeparts import utc_date
-from fareflow.schemas import OFFER_DDL, OFFER_STRUCT_DDL
+from fareflow.schemas import OFFER_DDL
 from fareflow.session import checkpointed
 
 # Landing times keep their microseconds in JSON text.
@@ -151,24 +152,10 @@ def landed_offers_scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def offers_json_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Landed offers as offer documents: each row's ``offer_json`` typed with
-    the offer schema (absent members null), plus ``request_key`` and
-    ``landed_at``.  Rows of empty landings carry no document."""
-    rows = landed_offers_scan(spark, path).where(F.col("offer_json").isNotNull())
-    return offer_documents(rows, "offer_json")
-
-
-def offer_documents(rows: DataFrame, json_col: str) -> DataFrame:
-    """Types one JSON offer per row with the offer schema."""
-    doc = F.from_json(F.col(json_col), OFFER_DDL)
-    return rows.select("request_key", "landed_at", doc.alias("d")).select("request_key", "landed_at", "d.*")
-
-
 def file_offer_documents(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The offers of valid files typed as offer documents, with
     ``request_key`` (the file name), ``landed_at`` and the ``carry`` columns."""
-    docs = F.from_json(F.col("content"), f"ARRAY<{OFFER_STRUCT_DDL}>")
+    docs = J.typed(F.col("content"), ArrayType(StructType.fromDDL(OFFER_DDL)))
     return checked.where(F.col("invalid_reason").isNull()).select(
         F.col("file_name").alias("request_key"), "landed_at", *carry, F.explode(docs).alias("d")
     ).select("request_key", "landed_at", *carry, "d.*")
