@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.llm.storage import written
+
 PIECES = 256
 
 
@@ -29,3 +31,24 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str, pieces: i
         .withColumn(name, (F.col("_before") + F.col("_inside")).cast("long"))
         .drop("_piece", "_inside", "_group", "_of", "_before")
     )
+
+
+def in_order(rows: DataFrame, group: str, order: list[Column | str], name: str = "position") -> DataFrame:
+    """``rows``, written in the order of ``group`` and then ``order`` (nulls
+    first), with their position in the whole table in column ``name``: from 0,
+    gapless, so that a group is a run of positions.
+
+    Spark deals the rows by ranges of ``group`` and the first of ``order``, so a
+    large group is sorted by many tasks."""
+    sort = [F.col(c) if isinstance(c, str) else c for c in (group, *order)]
+    dealt = rows.repartitionByRange(*sort[:2]).sortWithinPartitions(*sort)
+    stored = written(dealt.withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    # The upper bits of _at number the part, the lower 33 the row within it.
+    part = F.shiftright("_at", 33)
+    sizes = stored.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    return (
+        stored.join(F.broadcast(sizes.select("_part", before.alias("_before"))), part == F.col("_part"))
+        .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_at", "_part", "_before")
+    )
