@@ -143,8 +143,12 @@ def benchmark_passages(
     ``passages`` is replaced.  Benchmarks larger than one automaton are matched
     block by block.
     """
+    return _with_passages(docs.drop("passages"), items, text, item_id, item_text, window).select("row.*", "passages")
+
+
+def _with_passages(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str, window: int) -> DataFrame:
+    """(row, passages) with each row of ``docs`` as a struct."""
     schema = "passages struct<n_words: bigint, spans: array<struct<start: int, end: int>>, items: array<string>>"
-    docs = docs.drop("passages")
     kept = docs.select(
         F.struct("*").alias("row"),
         F.expr(f"cast(null as {schema.split(' ', 1)[1]})").alias("passages"),
@@ -153,7 +157,7 @@ def benchmark_passages(
     for automaton in _automata(items, item_id, item_text, window):
         kept = _matched(kept if first else written(kept, "decontamination"), text, automaton)
         first = False
-    return kept.select("row.*", "passages")
+    return kept
 
 
 def _matched(docs: DataFrame, text: str, automaton: PassageAutomaton) -> DataFrame:
@@ -210,7 +214,8 @@ def decontaminated(
     shorter items) cut from ``text``.  Texts of which more than
     ``max_coverage`` consists of such passages are left out whole.  All other
     rows and columns stay as they are."""
-    found = benchmark_passages(docs, items, text=text, window=window)
+    found = _with_passages(docs, items, text, "item_id", "text", window)
+    value = F.col("row")[text]
     hit = F.aggregate("passages.spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
 
     @F.udf("string")
@@ -219,5 +224,5 @@ def decontaminated(
 
     kept = found.where(hit <= F.lit(max_coverage) * F.col("passages.n_words"))
     shared = F.size("passages.spans") > 0
-    changed = F.when(shared, cut(F.when(shared, F.col(text)), "passages.spans")).otherwise(F.col(text))
-    return kept.withColumn(text, changed).select(*docs.columns)
+    changed = F.when(shared, cut(F.when(shared, value), "passages.spans")).otherwise(value)
+    return kept.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -117,20 +117,17 @@ def redacted(docs: DataFrame, ledger: str | None = None, *, text: str = "text")
     """``docs`` with every secret in ``text`` replaced by ``<redacted>``; rows,
     other columns and texts without secrets stay as they are."""
     # The rows travel whole, so a column named like the scan's own stays.
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    found = scan(rows, ledger or run_folder(docs.sparkSession, "secret-ledger"))
-
-    @F.udf("string")
-    def redact(value, findings):
-        if not findings:
-            return value
-        out, last = [], 0
-        for _, start, end in findings:
-            if start >= last:
-                out += [value[last:start], "<redacted>"]
-            last = max(last, end)
-        return "".join([*out, value[last:]])
-
-    leaky = F.col("findings").isNotNull()
-    changed = F.when(leaky, redact(F.when(leaky, F.col("text")), "findings")).otherwise(F.col("text"))
+    rows = docs.select(F.struct("*").alias("row"))
+    value = F.col("row")[text]
+    found = scan(rows, ledger or run_folder(docs.sparkSession, "secret-ledger"), content=f"row.`{text}`")
+
+    def cut(done: Column, finding: Column) -> Column:
+        last = F.greatest(done["last"], finding["end"])
+        before = F.substring(value, done["last"] + 1, finding["start"] - done["last"])
+        fresh = F.concat(done["out"], before, F.lit("<redacted>"))
+        return F.struct(F.when(finding["start"] >= done["last"], fresh).otherwise(done["out"]).alias("out"), last.alias("last"))
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("last"))
+    clean = F.aggregate("findings", start, cut, lambda done: F.concat(done["out"], F.substring(value, done["last"] + 1, F.length(value))))
+    changed = F.when(F.col("findings").isNotNull(), clean).otherwise(value)
     return found.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

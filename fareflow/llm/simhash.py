@@ -68,7 +68,7 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= max_bits
+            near = np.bitwise_count((left ^ at).view("u8")) <= max_bits
             if near.any():
                 found = left[near]
                 links += [(int(at), int(x)) for x in found]
@@ -112,19 +112,38 @@ def near_duplicate_groups(
     only where a group has no other id.
     """
     prints = written(fingerprints(docs, doc_id, text, shingle_words), "simhash")
+    rooted = _rooted(prints, max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    groups = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, smallest, root): the smallest doc_id of each fingerprint,
+    and one fingerprint that stands for its group."""
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "simhash-nodes")
     roots = connected_components(links(nodes, max_bits))
-    rooted = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    return nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = written(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the one with the
-    smallest doc_id.  All columns stay; rows repeating that id count once."""
-    chosen = near_duplicate_groups(docs, **options).select(F.col("component_id").alias("_kept")).distinct()
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+def one_of_each_group(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, with all its columns:
+    the one with the smallest doc_id, null ids last, then the one whose text has
+    the smallest hash.  Rows of different groups stay even where they share an
+    id or have none."""
+    key = F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("hash"))
+    prints = written(fingerprints(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text", options.get("shingle_words", SHINGLE_WORDS)), "simhash")
+    groups = _rooted(prints, options.get("max_bits", MAX_BITS)).select("fingerprint", "root")
+    chosen = prints.withColumnRenamed("doc_id", "key").join(groups, "fingerprint").groupBy("root").agg(F.min("key").alias("_kept"))
+    chosen = written(chosen.select("_kept"), "simhash-kept")
+    kept = docs.withColumn("_key", key).join(chosen, F.col("_key").eqNullSafe(F.col("_kept")), "left_semi")
+    repeated = prints.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
+    again = written(repeated.join(chosen, F.col("_repeated").eqNullSafe(F.col("_kept")), "left_semi"), "simhash-repeated")
+    if again.isEmpty():
+        return kept.drop("_key")
+    # Whole rows that occur several times; only these are compared by key.
+    same = F.col("_key").eqNullSafe(F.col("_repeated"))
+    once = kept.join(again, same, "left_semi").dropDuplicates(["_key"])
+    return kept.join(again, same, "left_anti").unionByName(once).drop("_key")

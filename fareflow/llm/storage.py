@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,6 +30,14 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).replace("file:/", "/", 1).replace("///", "/", 1))
 
 
+def give_back_memory() -> None:
+    """Returns what Arrow and the C library keep for later use to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow(task, schema)`` for rows that hold whole texts.
 
@@ -45,7 +54,7 @@ def map_texts(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
         for batch in task(batches):
             yield batch
             del batch
-            pa.default_memory_pool().release_unused()
-        pa.default_memory_pool().release_unused()
+            give_back_memory()
+        give_back_memory()
 
     return rows.mapInArrow(run, schema)

@@ -39,6 +39,8 @@ PART = 5
 SUSPECT_PARTS = 1500
 #: Distinct insults that the machine is trained on at most.
 TOXIC_WORDS = 2000
+#: Disguised forms of each insult that the machine also sees.
+INSERTED = 6
 LANDMARKS = 256
 SPAN = 6
 DECAY = 0.6
@@ -147,9 +149,9 @@ class Machine:
 
 def train_words(toxic: list[str], clean: list[str]) -> Machine:
     """Squared-hinge machine that tells ``toxic`` words from ``clean`` ones.
-    It also sees each toxic word with a letter inserted."""
+    It also sees each toxic word with a letter inserted, in INSERTED ways."""
     rng = np.random.default_rng(0)
-    cuts = [(w, int(rng.integers(1, max(2, len(w))))) for w in toxic]
+    cuts = [(w, int(rng.integers(1, max(2, len(w))))) for w in toxic for _ in range(INSERTED)]
     toxic = toxic + [w[:i] + chr(97 + int(rng.integers(26))) + w[i:] for w, i in cuts]
     drawn = [(toxic, LANDMARKS * 3 // 4), (clean, LANDMARKS // 4)]
     landmarks = list(dict.fromkeys(words[i] for words, n in drawn for i in rng.permutation(len(words))[:n]))
@@ -197,6 +199,12 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
     """``docs`` with columns ``signs`` (see ``Machine``) and ``score`` (the
     probability of being toxic) added; texts are in column ``text``.  Null
     texts count as empty.  Columns of these names are replaced."""
+    return _scored(docs.drop("signs", "score"), machine).select("row.*", "signs", "score")
+
+
+def _scored(docs: DataFrame, machine: Machine) -> DataFrame:
+    """(row, signs, score) with each row of ``docs`` as a struct, so that its
+    text goes to the workers only once."""
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +224,8 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
             values = np.array(signs, "f8").reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signs, pa.list_(pa.float64())), pa.array(machine.probability(values))], ["row", "signs", "score"])
 
-    rows = docs.drop("signs", "score").select(F.struct("*").alias("row"))
-    return map_texts(rows, score, f"row {rows.schema['row'].dataType.simpleString()}, signs array<double>, score double").select("row.*", "signs", "score")
+    rows = docs.select(F.struct("*").alias("row"))
+    return map_texts(rows, score, f"row {rows.schema['row'].dataType.simpleString()}, signs array<double>, score double")
 
 
 def train(docs: DataFrame, labels: DataFrame, *, usable: Column | bool = True) -> Machine:
@@ -292,5 +300,4 @@ def calibrated(machine: Machine, signs: np.ndarray, toxic: np.ndarray) -> Machin
 
 def without_toxic(docs: DataFrame, machine: Machine, threshold: float) -> DataFrame:
     """Rows of ``docs`` whose probability is below ``threshold``, unchanged."""
-    texts = docs.select(F.struct("*").alias("row"), "text")
-    return scored(texts, machine).where(F.col("score") < threshold).select("row.*")
+    return _scored(docs, machine).where(F.col("score") < threshold).select("row.*")

@@ -82,3 +82,9 @@ def test_empty_tables(spark):
     assert benchmark_passages(docs, items).count() == 0
     one = spark.createDataFrame([(1, "some text")], docs.schema)
     assert benchmark_passages(one, items).head().passages.spans == []
+
+
+def test_a_column_called_passages_stays(spark):
+    items = spark.createDataFrame([("a", "one two three four")], "item_id string, text string")
+    df = spark.createDataFrame([(1, "x one two three four y z w v u t s", "mine")], "doc_id long, text string, passages string")
+    assert [tuple(r) for r in decontaminated(df, items).collect()] == [(1, "x  y z w v u t s", "mine")]

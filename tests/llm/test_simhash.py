@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fareflow.llm.components import connected_components
-from fareflow.llm.simhash import fingerprint, links, near_duplicate_groups, one_of_each_group
+from fareflow.llm.simhash import fingerprint, links, near_duplicate_groups, one_of_each_group, spanning_links
 
 
 def plain_fingerprint(text):
@@ -84,3 +85,18 @@ def test_a_dense_group_needs_few_comparisons():
 
     prints = np.array([1 << i | 1 << j for i in range(60) for j in range(i)], "i8")
     assert len(spanning_links(prints, 4)) == len(prints) - 1
+
+
+def test_the_highest_bit_counts_as_one():
+    near = np.array([0, 1 - (1 << 63), -1], "i8")
+    assert spanning_links(near, 4) == [(0, 1 - (1 << 63))]
+
+
+def test_unlike_rows_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{w}{i}" for w in ("one", "two", "three", "four", "five", "six")) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5]), (9, texts[5]), (8, texts[5]), (None, texts[5])]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string")
+    kept = one_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted(r.text for r in kept.collect()) == texts
+    assert {r.doc_id for r in kept.where(F.col("text") == texts[5]).collect()} == {8}

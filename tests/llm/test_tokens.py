@@ -17,7 +17,6 @@ BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 @cache
 def reference(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
