@@ -7,6 +7,8 @@ today, tomorrow, the day after tomorrow, in N days, next week.  The phrases
 are matched on English tokens, so French text reaches them through the
 lexicon (``demain`` is ``tomorrow``); the French phrases the lexicon leaves
 unmapped are listed with them.
+
+These rules need no examples; where there are some, ``datetags`` reads more.
 """
 
 from __future__ import annotations

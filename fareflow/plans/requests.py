@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators import dates, entities, intake, search, suggestions, text
+from fareflow.functions.keys import ns_to_timestamp
+from fareflow.functions.timeparts import utc_date
+from fareflow.operators import datetags, entities, intake, search, suggestions, text, translation
 from fareflow.operators import silver as silver_ops
 from fareflow.operators import tickets as ticket_ops
 from fareflow.operators.responses import ticket_record
 from fareflow.schemas import RECORD_COLUMNS, SEARCH_READ_DDL
+from fareflow.session import checkpointed
 from fareflow.tables import read_table
 
 
@@ -145,9 +148,25 @@ def location_entity_recognition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """Travel day, month and year of every request with a text date, relative
-    dates ("tomorrow", "in 3 days") counted from the day it arrived."""
-    normalized = normalized_requests(spark, folder).where(F.col("has_date"))
-    return dates.date_entity_extraction(normalized).select(
-        "request_id", "anchor_date", "relative_days", "day", "month", "year", "travel_date"
-    )
+    """Travel day, month and year of every request with a text date, read by a
+    tagger that learns from ``date_examples``; relative dates ("tomorrow", "in 3
+    weeks") count from the day the request arrived."""
+    learnt = datetags.learn_dates(read_table(spark, folder, "date_examples"))
+    rows = intake.request_intake(_requests(spark, folder)).where("date IS NOT NULL")
+    asked = rows.select("request_id", ns_to_timestamp("received_ns").alias("asked_at"), F.col("date").alias("text"))
+    found = datetags.tag_dates(asked, learnt)
+    parts = [part("travel_date").alias(name) for name, part in (("day", F.dayofmonth), ("month", F.month), ("year", F.year))]
+    return found.select("request_id", utc_date("asked_at").alias("anchor_date"), *parts, "travel_date")
+
+
+def query_translation(spark: SparkSession, folder: str) -> DataFrame:
+    """Route and date text of every request in English, with the language each
+    was taken for, as learnt from ``translation_pairs``."""
+    learnt = translation.learn_translation(read_table(spark, folder, "translation_pairs"))
+    rows = intake.request_intake(_requests(spark, folder)).where("query IS NOT NULL OR date IS NOT NULL").select("request_id", "query", "date")
+    texts = rows.select(F.explode(F.array("query", "date")).alias("text"))
+    english = checkpointed(translation.translate(texts, learnt))
+    for column in ("query", "date"):
+        named = english.select(F.col("text").alias(column), F.col("lang").alias(f"{column}_lang"), F.col("english").alias(f"{column}_english"))
+        rows = rows.join(named, column, "left")
+    return rows.select("request_id", "query_lang", "query_english", "date_lang", "date_english")
