@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators import deals, fares, network, quality, request_reports, text
+from fareflow.operators import choices, deals, fares, network, quality, request_reports, text
 from fareflow.operators import tickets as ticket_ops
 from fareflow.plans import gold
 from fareflow.plans import requests as request_jobs
@@ -43,6 +43,21 @@ def self_transfer_fares(spark: SparkSession, folder: str) -> DataFrame:
     return deals.self_transfer_fares(_offers(spark, folder))
 
 
+def best_offers_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers of each request that no other beats on price, travel time and stops."""
+    return choices.best_offers_per_request(_offers(spark, folder))
+
+
+def buy_or_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that no lower fare shows up within so many days."""
+    return choices.buy_or_wait(_offers(spark, folder))
+
+
+def connecting_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbeaten journeys with any number of changes between direct flights."""
+    return choices.connecting_journeys(_offers(spark, folder))
+
+
 def offer_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Offers priced above three times their route's lower median."""
     return fares.offer_price_outliers(_offers(spark, folder))
