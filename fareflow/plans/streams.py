@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.session import run_folder
-from fareflow.streaming import incremental, monitors
+from fareflow.operators import search
+from fareflow.session import checkpointed, run_folder
+from fareflow.streaming import alerts, incremental, monitors
 from fareflow.streaming.common import run_to_end, stream_table
 from fareflow.tables import read_table
 
@@ -77,3 +78,13 @@ def route_demand_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "lexicon"), read_table(spark, folder, "airports"), out, ckpt,
     ))
     return monitors.route_demand_result(spark, out)
+
+
+def cheaper_offer_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing that offered an accepted request a lower price than before."""
+    out, ckpt = _folders(spark, "cheaper_offers")
+    accepted = search.request_resolve(
+        read_table(spark, folder, "search_requests"), read_table(spark, folder, "lexicon"), read_table(spark, folder, "airports")
+    ).where("reject_reason IS NULL")
+    run_to_end(alerts.watch_offers(stream_table(spark, folder, "offers"), checkpointed(accepted), out, ckpt))
+    return alerts.cheaper_offer_alerts(spark, out)
