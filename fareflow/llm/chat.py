@@ -99,25 +99,28 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     that run in a circle have no first message and belong to no path.
     """
     nodes = messages.select("tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).where("id IS NOT NULL")
+    answers, begin = nodes.where("parent IS NOT NULL"), F.lit(1).cast("long").alias("length")
     known = nodes.select(F.col("id").alias("up"))
-    reach = written(
-        nodes.join(known, F.col("parent") == F.col("up"), "left").select("tree", "id", "up", F.col("score").alias("total"), F.lit(1).cast("long").alias("length")),
-        "reply-steps",
-    )
-    leaves = nodes.join(nodes.select(F.col("parent").alias("answered")), F.col("id") == F.col("answered"), "left_anti").select(F.col("id").alias("leaf"))
+    found = F.col("parent") == F.col("up")
+    first = nodes.where("parent IS NULL").unionByName(answers.join(known, found, "left_anti"))
+    # Whoever has no ancestor left to reach is done; only the others go on.
+    done = written(first.select("tree", "id", F.col("score").alias("total"), begin), "reply-roots")
+    moving = written(answers.join(known, found).select("tree", "id", "up", F.col("score").alias("total"), begin), "reply-steps")
     steps: list[DataFrame] = []
-    longest = reach.count()
-    # Whoever still has an ancestor more steps up than there are messages is in a circle.
-    while 1 << len(steps) <= longest and not reach.where("up IS NOT NULL").isEmpty():
-        steps.append(reach.where("up IS NOT NULL").select(F.col("id").alias("from"), "up"))
-        above = reach.select(F.col("id").alias("at"), F.col("up").alias("higher"), F.col("total").alias("more"), F.col("length").alias("further"))
-        doubled = reach.join(above, F.col("up") == F.col("at"), "left").select(
-            "tree", "id", F.col("higher").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
-        )
-        reach = written(doubled, "reply-steps")
+    longest = nodes.count()
+    # An ancestor more steps up than there are messages means a circle.
+    while 1 << len(steps) <= longest and not moving.isEmpty():
+        steps.append(moving.select(F.col("id").alias("from"), "up"))
+        every = done.withColumn("up", F.lit(None).cast(nodes.schema["id"].dataType)).unionByName(moving)
+        above = every.select(F.col("id").alias("at"), F.col("up").alias("higher"), F.col("total").alias("more"), F.col("length").alias("further"))
+        doubled = written(moving.join(above, F.col("up") == F.col("at")).select(
+            "tree", "id", F.col("higher").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("further")).alias("length"),
+        ), "reply-steps")
+        done = done.unionByName(doubled.where("up IS NULL").drop("up"))
+        moving = doubled.where("up IS NOT NULL")
+    leaves = nodes.join(answers.select(F.col("parent").alias("answered")), F.col("id") == F.col("answered"), "left_anti").select(F.col("id").alias("leaf"))
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), "id")
-    ends = reach.where("up IS NULL").join(leaves, F.col("id") == F.col("leaf"), "left_semi")
+    ends = done.join(leaves, F.col("id") == F.col("leaf"), "left_semi")
     chosen = ends.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
     paths = chosen.select("tree", F.col("id").alias("branch"), "rank", "id", F.lit(0).cast("long").alias("back"))
     for k in reversed(range(len(steps))):
