@@ -9,11 +9,10 @@ that a text shares with a benchmark.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.storage import map_texts, written
@@ -22,7 +21,8 @@ WINDOW = 10
 #: Words of benchmark items in one broadcast automaton (some 100 MB at most).
 AUTOMATON_WORDS = 200_000
 
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Characters of words, for Spark's patterns: letters, digits and all beyond ASCII.
+LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 _SEPARATED = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
@@ -195,16 +195,17 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+def without_spans(text: Column, spans: Column) -> Column:
     """``text`` without the words in ``spans`` (word numbers, end exclusive)
     and what stands between them."""
-    raw = text.encode()
-    at = [m.span() for m in _WORD.finditer(raw.lower())]
-    kept, last = [], 0
-    for start, end in spans:
-        kept.append(raw[last : at[start][0]])
-        last = at[end - 1][1]
-    return b"".join([*kept, raw[last:]]).decode()
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{LETTERS}]*[{LETTERS}]+"), F.lit(0))
+
+    def kept(piece: Column, i: Column) -> Column:
+        inside = F.exists(spans, lambda s: (s["start"] <= i) & (i < s["end"]))
+        begins = F.exists(spans, lambda s: s["start"] == i)
+        return F.when(~inside, piece).when(begins, F.regexp_extract(piece, f"^[^{LETTERS}]*", 0)).otherwise("")
+
+    return F.concat(F.array_join(F.transform(pieces, kept), ""), F.regexp_extract(text, f"[^{LETTERS}]*\\z", 0))
 
 
 def decontaminated(
@@ -218,11 +219,7 @@ def decontaminated(
     value = F.col("row")[text]
     hit = F.aggregate("passages.spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
 
-    @F.udf("string")
-    def cut(value, spans):
-        return value and without_spans(value, [(s["start"], s["end"]) for s in spans])
-
     kept = found.where(hit <= F.lit(max_coverage) * F.col("passages.n_words"))
     shared = F.size("passages.spans") > 0
-    changed = F.when(shared, cut(F.when(shared, value), "passages.spans")).otherwise(value)
+    changed = F.when(shared, without_spans(value, F.col("passages.spans"))).otherwise(value)
     return kept.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -88,3 +88,15 @@ def test_a_column_called_passages_stays(spark):
     items = spark.createDataFrame([("a", "one two three four")], "item_id string, text string")
     df = spark.createDataFrame([(1, "x one two three four y z w v u t s", "mine")], "doc_id long, text string, passages string")
     assert [tuple(r) for r in decontaminated(df, items).collect()] == [(1, "x  y z w v u t s", "mine")]
+
+
+def test_what_stands_around_a_passage_stays(spark):
+    items = spark.createDataFrame([("a", "Één two 3 fouR")], "item_id string, text string")
+    texts = {
+        "  ¿w v, (Één two-3\nfour)! 😀 u t s r q.\n": "  ¿w v, ()! 😀 u t s r q.\n",
+        "Één TWO 3 four w v u t s ... Één two 3 FOUR": " w v u t s ... ",
+        "a b c": "a b c", "...": "...", "": "", None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r.text for r in decontaminated(df, items, max_coverage=0.7).collect()]
+    assert sorted(found, key=repr) == sorted(texts.values(), key=repr)
