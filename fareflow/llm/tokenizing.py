@@ -2,8 +2,8 @@
 
 Both supported vocabularies split a text at white space before merging, so the
 ids of a text are those of its words put together.  Words are encoded in bulk
-and remembered; texts with special tokens, or with characters for which the split
-could differ, go to the tokenizer whole.
+and remembered; texts with special tokens, or with characters for which the
+split could differ, go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from functools import cache
 
 import numpy as np
 
-#: Words that a worker process remembers before it drops older ones.
-REMEMBERED = 200_000
+#: Words remembered by each worker process (about 80 MB).
+REMEMBERED = 400_000
 BATCH = 64
 
 
@@ -44,7 +44,6 @@ class WordEncoder:
         self.unsure = re.compile(r"[^\t\n\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
@@ -71,37 +70,22 @@ class WordEncoder:
                 out.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(group, starts, ends, strict=True))
         return out | {w: self._whole(w) for w in words if w not in out}
 
-    def _split(self, text: str) -> list[str] | None:
-        """The words of ``text``; None where it holds special tokens or
-        characters for which they are not certain."""
-        if self.unsure.search(text) or any(map(text.__contains__, self.special)):
-            return None
-        return self.words.findall(text.lower() if self.marks_ends else text)
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that are not among those known, which they join.  When
-        there are too many, only those met again since the last time this
-        happened stay."""
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        ids = {w: self.older[w] for w in words if w in self.older}
-        ids |= self._bulk([w for w in words if w not in ids])
-        self.known.update(ids)
-        return ids
-
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for i in range(0, len(texts), BATCH):
             part = texts[i : i + BATCH]
-            split = [self._split(t) for t in part]
-            ids = [None if s is None else list(map(self.known.get, s)) for s in split]
-            gaps = [found is not None and None in found for found in ids]
-            missing = {w for s, x, gap in zip(split, ids, gaps, strict=True) if gap for w, known in zip(s, x, strict=True) if known is None}
-            new = self._learn(missing) if missing else {}
-            for text, words, found, gap in zip(part, split, ids, gaps, strict=True):
-                if gap:
-                    found = [new[w] if x is None else x for w, x in zip(words, found, strict=True)]
-                out.append(self._whole(text) if found is None else b"".join(found))
+            split = [
+                None if self.unsure.search(t) or any(map(t.__contains__, self.special))
+                else self.words.findall(t.lower() if self.marks_ends else t)
+                for t in part
+            ]
+            new = set().union(*(s for s in split if s)).difference(self.known)
+            if new:
+                self.known.update(self._bulk(list(new)))
+            out += [self._whole(t) if s is None else b"".join(map(self.known.__getitem__, s)) for t, s in zip(part, split, strict=True)]
+            if len(self.known) > REMEMBERED:
+                for word in new:
+                    del self.known[word]
         return out
 
 
