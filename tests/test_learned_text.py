@@ -43,6 +43,12 @@ def test_new_names_and_numbers_survive(spark, learnt):
     assert {r.text: r.english for r in translation.translate(rows, learnt).collect()} == texts
 
 
+def test_exploded_words_are_not_broadcast(spark, learnt):
+    # Made-up text; its phrases outnumber the texts many times over.
+    texts = spark.createDataFrame([("un vol de Zzyxville",)], "text string")
+    assert "BroadcastExchange" not in translation.translate(texts, learnt)._jdf.queryExecution().executedPlan().toString()
+
+
 def exactly(rows):
     return rows.select(F.avg(F.col("want").eqNullSafe(F.col("travel_date")).cast("int"))).head()[0]
 
