@@ -8,6 +8,7 @@ import pytest
 from fareflow.operators import quality
 from fareflow.plans import reports
 from fareflow.plans import requests as jobs
+from fareflow.schemas import AIRLINES_DDL, AIRPORTS_DDL, LANDED_OFFER_DDL
 
 from . import plain_rules as ref
 
@@ -101,3 +102,15 @@ def test_offer_validation_keeps_types_and_whole_offers(spark, small):
     kept = checked.select("offer.*")
     assert kept.columns == offers.columns
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, offers.collect()))
+
+
+def test_offers_are_judged_without_sorting_them(spark):
+    # Made-up offers: one names a known airline beside an unknown one, one only an unknown one, one none.
+    rows = [{"request_key": k, "id": k, "validatingAirlineCodes": codes} for k, codes in (("a", ["ZZ", "AF"]), ("b", ["ZZ"]), ("c", [None]))]
+    offers = spark.createDataFrame(rows, LANDED_OFFER_DDL)
+    checked = quality.offer_validation(
+        offers, spark.createDataFrame([("Air", "AF")], AIRLINES_DDL), spark.createDataFrame([("CDG", "Paris", "x", "FR")], AIRPORTS_DDL)
+    )
+    assert {r.offer_id: "unknown_airline" in r.reasons for r in checked.collect()} == {"a": False, "b": True, "c": True}
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange hashpartitioning" not in plan
