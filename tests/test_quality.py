@@ -114,3 +114,13 @@ def test_offers_are_judged_without_sorting_them(spark):
     assert {r.offer_id: "unknown_airline" in r.reasons for r in checked.collect()} == {"a": False, "b": True, "c": True}
     plan = checked._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    # Made-up offers that differ only in where a null stands, or in null against empty.
+    rows = [{"request_key": "k", "id": "1"}, {"request_key": "k", "type": "1"}, {"request_key": "k", "itineraries": []}, {"request_key": "k"}]
+    found = quality.duplicate_landings(spark.createDataFrame([*rows, rows[0]], LANDED_OFFER_DDL))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and not any("itineraries" in k for k in keys)
+    assert [(r.rows, r.distinct_rows, r.extra_rows) for r in found.collect()] == [(5, 4, 1)]
