@@ -13,7 +13,7 @@ from fareflow.operators import tickets as ticket_ops
 from fareflow.operators import silver as silver_ops
 from fareflow.plans import gold
 from fareflow.schemas import RECORD_COLUMNS, TICKET_READ_DDL
-from fareflow.session import run_folder
+from fareflow.session import bounded_broadcast, checkpointed, run_folder
 from fareflow.sources import dimensions, landing
 from fareflow.sources import tickets as ticket_io
 from fareflow.tables import read_table
@@ -80,18 +80,26 @@ def latest_landing_tickets(spark: SparkSession, folder: str, output: str | None
     return ticket_io.stored_tickets(spark, output)
 
 
+def triggered_offers(offers: DataFrame, usable: DataFrame) -> DataFrame:
+    """``offers`` whose request a message names, with the message's flag.
+
+    They are matched as they are read, or else against hashed messages, never
+    sorted by request: one busy request can hold a large share of all offers."""
+    return offers.join(bounded_broadcast(usable.hint("shuffle_hash")), "request_key", "inner")
+
+
 def tickets_for_job_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each usable job message triggers its landing's tickets with the flag it
     carries; each triggered request's output is written once, in place of its
     earlier one in the ticket folder ``output`` (by default a new folder)."""
-    usable = (
+    usable = checkpointed(
         intake.job_message_intake(read_table(spark, folder, "job_messages"))
         .where(F.col("reject_reason").isNull())
         .select(F.col("filename").alias("request_key"), "escale")
         .distinct()
     )
     offers = read_table(spark, folder, "offers", TICKET_READ_DDL)
-    triggered = offers.join(usable, "request_key", "inner")
+    triggered = triggered_offers(offers, usable)
     keys = ("request_key", "escale")
     silver = silver_ops.silver_offers(triggered, read_table(spark, folder, "airlines"), keys=keys)
     tickets = ticket_ops.stopover_dispatch(silver, read_table(spark, folder, "airports"), keys=keys)

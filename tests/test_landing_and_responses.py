@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import responses
 from fareflow.plans import gold, landing
+from fareflow.session import bounded_broadcast
 from fareflow.sources import dimensions
 from fareflow.sources import landing as landing_io
 
@@ -135,3 +136,18 @@ def test_retention_filter_prunes_by_landing_date(spark, scratch_dir):
     assert sorted(r.request_key for r in kept.collect()) == ["K2", "K3"]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(landed_date" in plan
+
+
+def test_offers_of_a_busy_request_are_never_sorted_to_find_their_message(spark, monkeypatch):
+    offers = spark.createDataFrame([("A", i) for i in range(50)] + [("B", 0)], "request_key STRING, n INT")
+    usable = spark.createDataFrame([("A", "true"), ("A", "false"), ("C", "true")], "request_key STRING, escale STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most in (1_000_000, 1):
+            monkeypatch.setattr(landing, "bounded_broadcast", lambda df, most=most: bounded_broadcast(df, most))
+            found = landing.triggered_offers(offers, usable)
+            assert found.count() == 100
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
