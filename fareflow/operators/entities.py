@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.text import tokens
 from fareflow.operators import text
+from fareflow.session import checkpointed
 
 NUM_FEATURES = 1 << 16
 
@@ -34,10 +35,12 @@ def _trigrams(token: Column) -> Column:
 def token_rows(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per token of each request's query (lower-cased, no lexicon),
     with ``words``: the token's features (trigrams, the word, its neighbours)."""
-    tk = tokens(F.col("query"))
-    rows = requests.select(key, F.posexplode(F.transform(
+    # The outer array of one query makes Spark cut it into tokens once, not
+    # again for each token's neighbours.
+    in_context = F.transform(F.array(tokens(F.col("query"))), lambda tk: F.transform(
         tk, lambda x, i: F.struct(x.alias("t"), F.get(tk, i - 1).alias("prev"), F.get(tk, i + 1).alias("next"))
-    )).alias("position", "w"))
+    ))
+    rows = requests.select(key, F.posexplode(F.get(in_context, 0)).alias("position", "w"))
     words = F.concat(
         _trigrams(F.col("w.t")),
         F.array(
@@ -102,7 +105,8 @@ def place_spans(predicted: DataFrame, key: str = "request_id") -> DataFrame:
 def location_entity_recognition(requests: DataFrame, lexicon: DataFrame, airports: DataFrame,
                                 key: str = "request_id") -> DataFrame:
     """Trains on every request's labelled tokens and returns the place spans
-    predicted in every request's query."""
-    labelled = labelled_tokens(requests, lexicon, airports, key)
+    predicted in every request's query.  The labelled tokens are written once:
+    training reads them several times, and prediction once more."""
+    labelled = checkpointed(labelled_tokens(requests, lexicon, airports, key))
     model = train_place_model(labelled)
-    return place_spans(predict_place_tokens(model, token_rows(requests, key)), key)
+    return place_spans(predict_place_tokens(model, labelled.drop("label")), key)

@@ -35,3 +35,12 @@ def test_spans_group_consecutive_place_tokens(spark):
     got = sorted(tuple(r) for r in entities.place_spans(predicted).select(
         "request_id", "position", "length", "place", "probability").collect())
     assert got == [(1, 1, 2, "new york", 0.8), (1, 4, 1, "rome", 0.95), (2, 0, 1, "paris", 0.7)]
+
+
+def test_a_query_is_cut_into_tokens_once(spark):
+    requests = spark.createDataFrame([(1, "from New York"), (2, None), (3, "")], "request_id BIGINT, query STRING")
+    rows = entities.token_rows(requests)
+    got = sorted((r.request_id, r.position, r.token, r.words[-2], r.words[-1]) for r in rows.collect())
+    assert got == [(1, 0, "from", "p=^", "n=new"), (1, 1, "new", "p=from", "n=york"), (1, 2, "york", "p=new", "n=$")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
