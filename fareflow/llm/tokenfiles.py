@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.storage import file_system, map_texts, written
-from fareflow.llm.tokenizing import encoder
+from fareflow.llm.tokenizing import BATCH, encoder
 from fareflow.session import run_folder
 
 LANES = 1024
@@ -140,8 +140,9 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
+            rows = max(1, len(batch) * BATCH // max(1, batch.nbytes))
+            for i in range(0, len(batch), rows):
+                part = batch.slice(i, rows)
                 ids = encoder(tokenizer).encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([halves(x + end) for x in ids], pa.binary())], ["doc_id", "ids"])
 

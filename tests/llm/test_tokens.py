@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fareflow.llm import packing, tokenfiles
-from fareflow.llm.tokenizing import encoder, tokenizer_path
+from fareflow.llm.tokenizing import WordEncoder, encoder, tokenizer_path
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -35,6 +35,25 @@ def test_words_put_together_are_the_whole_texts_ids(texts):
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(name, t) for t in texts]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aestSTé×Ж'’“ \n\t\r\x0b\x00\x85\xa0\u2003\u3000.-_7½\u0301İ中"), max_size=30), max_size=4))
+def test_cuts_fall_only_between_words(texts):
+    for name in (BYTES, WORDS):
+        found = encoder(tokenizer_path(name)).encode(texts)
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(name, t) for t in texts]
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_repeated_words_are_encoded_once_whatever_their_characters(name, monkeypatch):
+    words, passed = WordEncoder(tokenizer_path(name)), []
+    whole = words._whole
+    monkeypatch.setattr(words, "_whole", lambda texts: passed.extend(texts) or whole(texts))
+    text = "“Größe” – 中文 words, and more. "
+    found = words.encode([text] * 200)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(name, text)] * 200
+    assert sum(map(len, passed)) <= len(text)
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 50_000])
 def test_blocks_decode_to_what_was_encoded(n):
     ids = np.random.default_rng(n).zipf(1.3, n).clip(max=50_000).astype("<u4")
